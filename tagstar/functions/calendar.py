@@ -42,6 +42,9 @@ def question_status(closed_ts: Column = F.col("closed_ts"),
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in hours as a double (seconds / 3600)."""
-    seconds = (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / 1e6
-    return seconds / 3600.0
+    """``later - earlier`` in hours as a double (seconds / 3600).
+
+    ``timestamp_diff`` works on the zone-less values, so a daylight-saving
+    change in the session zone cannot add or drop an hour.
+    """
+    return F.timestamp_diff("MICROSECOND", earlier, later) / 3.6e9
