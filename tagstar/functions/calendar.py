@@ -33,9 +33,10 @@ def date_parts(date: Column) -> dict[str, Column]:
     }
 
 
-def question_status(closed_ts: Column = F.col("closed_ts"),
-                    deletion_ts: Column = F.col("deletion_ts")) -> Column:
+def question_status(closed_ts: Column | None = None, deletion_ts: Column | None = None) -> Column:
     """Closed if a close time is present, else Deleted if a deletion time is, else Open."""
+    closed_ts = F.col("closed_ts") if closed_ts is None else closed_ts
+    deletion_ts = F.col("deletion_ts") if deletion_ts is None else deletion_ts
     return (F.when(closed_ts.isNotNull(), F.lit(CLOSED))
             .when(deletion_ts.isNotNull(), F.lit(DELETED))
             .otherwise(F.lit(OPEN)))

@@ -154,3 +154,171 @@ def sample_questions_by_status(spark: SparkSession, source_dir: str, fraction: f
                                seed: int = 42) -> DataFrame:
     """About ``fraction`` of the questions of each status, independently drawn."""
     return sampling.sample_by_status(_q(spark, source_dir), fraction, seed)
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns, over
+# tables registered as views under their source names.  Tests compare the
+# jobs with these.
+
+STATUS_BY_MONTH_SQL = """
+SELECT CAST(year(creation_ts) AS INTEGER) AS year, CAST(month(creation_ts) AS INTEGER) AS month,
+  CASE WHEN closed_ts IS NOT NULL THEN 'Closed' WHEN deletion_ts IS NOT NULL THEN 'Deleted' ELSE 'Open' END AS status,
+  COUNT(*) AS question_count
+FROM questions GROUP BY ALL
+"""
+
+ACTIVITY_ROLLUP_SQL = """
+WITH q AS (SELECT CAST(year(creation_ts) AS INTEGER) AS y, CAST(quarter(creation_ts) AS INTEGER) AS qu,
+                  CAST(month(creation_ts) AS INTEGER) AS m, answer_count
+           FROM questions WHERE creation_ts IS NOT NULL)
+SELECT 'month' AS level, y AS year, qu AS quarter, m AS month, COUNT(*) AS question_count,
+       CAST(SUM(answer_count) AS BIGINT) AS answer_total FROM q GROUP BY y, qu, m
+UNION ALL
+SELECT 'quarter', y, qu, NULL, COUNT(*), CAST(SUM(answer_count) AS BIGINT) FROM q GROUP BY y, qu
+UNION ALL
+SELECT 'year', y, NULL, NULL, COUNT(*), CAST(SUM(answer_count) AS BIGINT) FROM q GROUP BY y
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, COUNT(*), CAST(SUM(answer_count) AS BIGINT) FROM q
+"""
+
+WEEKDAY_HOUR_ACTIVITY_SQL = """
+SELECT CAST(isodow(creation_ts) - 1 AS INTEGER) AS weekday, CAST(hour(creation_ts) AS INTEGER) AS hour,
+  COUNT(*) AS question_count
+FROM questions WHERE creation_ts IS NOT NULL GROUP BY ALL
+"""
+
+OWNER_MONTHLY_ACTIVE_SQL = """
+SELECT CAST(year(creation_ts) AS INTEGER) AS year, CAST(month(creation_ts) AS INTEGER) AS month,
+  COUNT(DISTINCT owner_user_id) AS active_owners, COUNT(*) AS question_count
+FROM questions WHERE creation_ts IS NOT NULL GROUP BY ALL
+"""
+
+OWNER_ACTIVITY_SQL = """
+SELECT owner_user_id, COUNT(*) AS question_count, CAST(SUM(score) AS BIGINT) AS total_score,
+  COUNT(closed_ts) AS closed_count, COUNT(deletion_ts) AS deleted_count,
+  MIN(creation_ts) AS first_creation_ts, MAX(creation_ts) AS last_creation_ts
+FROM questions WHERE owner_user_id IS NOT NULL GROUP BY owner_user_id
+"""
+
+MONTHLY_ACTIVITY_BY_ROLE_SQL = """
+WITH r AS (
+  SELECT 'creation' AS role, creation_ts AS ts, id, answer_count FROM questions
+  UNION ALL SELECT 'closed', closed_ts, id, answer_count FROM questions
+  UNION ALL SELECT 'deletion', deletion_ts, id, answer_count FROM questions)
+SELECT role, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+  COUNT(id) AS question_count, COUNT(answer_count) AS answer_count_non_null,
+  CAST(SUM(answer_count) AS BIGINT) AS answer_total
+FROM r GROUP BY ALL
+"""
+
+VALIDATE_QUESTIONS_SQL = """
+SELECT id, 'creation_missing' AS rule FROM questions WHERE creation_ts IS NULL
+UNION ALL SELECT id, 'closed_before_creation' FROM questions WHERE closed_ts < creation_ts
+UNION ALL SELECT id, 'deleted_before_creation' FROM questions WHERE deletion_ts < creation_ts
+UNION ALL SELECT id, 'negative_answer_count' FROM questions WHERE answer_count < 0
+"""
+
+LIFECYCLE_LAGS_BY_YEAR_SQL = """
+WITH l AS (
+  SELECT CAST(year(creation_ts) AS INTEGER) AS year, 'close' AS kind,
+         epoch_us(closed_ts) / 3.6e9 - epoch_us(creation_ts) / 3.6e9 AS lag FROM questions
+  UNION ALL
+  SELECT CAST(year(creation_ts) AS INTEGER), 'delete',
+         epoch_us(deletion_ts) / 3.6e9 - epoch_us(creation_ts) / 3.6e9 FROM questions)
+SELECT year, kind, COUNT(*) AS lag_count, quantile_cont(lag, 0.5) AS p50_hours,
+  quantile_cont(lag, 0.9) AS p90_hours
+FROM l WHERE lag >= 0 GROUP BY ALL
+"""
+
+SCORE_QUARTILES_BY_YEAR_SQL = """
+SELECT CAST(year(creation_ts) AS INTEGER) AS year, COUNT(*) AS count, AVG(score) AS mean,
+  quantile_cont(score, 0.25) AS p25, quantile_cont(score, 0.5) AS p50, quantile_cont(score, 0.75) AS p75
+FROM questions WHERE creation_ts IS NOT NULL AND score IS NOT NULL GROUP BY ALL
+"""
+
+FIND_ORPHAN_TAG_ROWS_SQL = """
+SELECT id AS question_id, COUNT(*) AS pair_rows FROM question_tags
+WHERE id NOT IN (SELECT id FROM questions) GROUP BY id
+"""
+
+DUPLICATE_TAG_PAIRS_SQL = """
+SELECT id, tag, COUNT(*) AS occurrences, MIN(src_pos) AS first_src_pos
+FROM question_tags GROUP BY id, tag HAVING COUNT(*) > 1
+"""
+
+QUESTIONS_WITHOUT_TAGS_SQL = """
+SELECT id, CASE WHEN closed_ts IS NOT NULL THEN 'Closed' WHEN deletion_ts IS NOT NULL THEN 'Deleted'
+  ELSE 'Open' END AS status
+FROM questions WHERE id NOT IN (SELECT id FROM question_tags)
+"""
+
+# The tag set of existing questions, shared by the tag reports below.
+_TAG_SET = """
+qt AS (SELECT DISTINCT p.id, p.tag FROM question_tags p JOIN questions q ON p.id = q.id
+       WHERE p.tag IS NOT NULL)
+"""
+
+TAG_MONTHLY_TREND_SQL = f"""
+WITH {_TAG_SET}
+SELECT qt.tag, CAST(year(q.creation_ts) AS INTEGER) AS year, CAST(month(q.creation_ts) AS INTEGER) AS month,
+  COUNT(*) AS question_count
+FROM qt JOIN questions q ON qt.id = q.id WHERE q.creation_ts IS NOT NULL GROUP BY ALL
+"""
+
+TAG_COOCCURRENCE_SQL = f"""
+WITH {_TAG_SET}
+SELECT a.tag AS tag_a, b.tag AS tag_b, COUNT(*) AS question_count
+FROM qt a JOIN qt b ON a.id = b.id AND a.tag < b.tag GROUP BY ALL
+"""
+
+SIMILAR_TAGS_SQL = f"""
+WITH {_TAG_SET},
+n AS (SELECT tag, COUNT(*) AS c FROM qt GROUP BY tag),
+co AS (SELECT a.tag AS tag_a, b.tag AS tag_b, COUNT(*) AS both_count
+       FROM qt a JOIN qt b ON a.id = b.id AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, both_count AS both, both_count / (na.c + nb.c - both_count) AS jaccard
+FROM co JOIN n na ON na.tag = co.tag_a JOIN n nb ON nb.tag = co.tag_b
+WHERE both_count >= 5 AND both_count / (na.c + nb.c - both_count) >= 0.2
+"""
+
+TOP_TAGS_PER_YEAR_SQL = f"""
+WITH {_TAG_SET},
+c AS (SELECT CAST(year(q.creation_ts) AS INTEGER) AS year, qt.tag, COUNT(*) AS question_count
+      FROM qt JOIN questions q ON qt.id = q.id WHERE q.creation_ts IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY question_count DESC, tag) AS INTEGER) AS rank
+      FROM c)
+SELECT year, rank, tag, question_count FROM r WHERE rank <= 10
+"""
+
+OWNER_TAG_AFFINITY_SQL = f"""
+WITH {_TAG_SET},
+c AS (SELECT q.owner_user_id, qt.tag, COUNT(*) AS question_count
+      FROM qt JOIN questions q ON qt.id = q.id WHERE q.owner_user_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY owner_user_id ORDER BY question_count DESC, tag)
+      AS INTEGER) AS rank FROM c)
+SELECT owner_user_id, rank, tag, question_count FROM r WHERE rank <= 3
+"""
+
+TAG_HEALTH_SQL = f"""
+WITH {_TAG_SET}
+SELECT qt.tag, COUNT(*) AS question_count, AVG(q.score) AS mean_score,
+  COUNT(q.closed_ts) / COUNT(*) AS closed_share, COUNT(q.deletion_ts) / COUNT(*) AS deleted_share,
+  CASE WHEN COUNT(q.answer_count) > 0
+       THEN COUNT(*) FILTER (WHERE q.answer_count = 0) / COUNT(q.answer_count) END AS unanswered_share
+FROM qt JOIN questions q ON qt.id = q.id GROUP BY qt.tag
+"""
+
+TAGS_PER_QUESTION_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT id, tag FROM question_tags),
+n AS (SELECT q.id, COUNT(d.id) AS c FROM questions q LEFT JOIN d ON d.id = q.id GROUP BY q.id)
+SELECT CAST(c AS INTEGER) AS tag_count, COUNT(*) AS question_count FROM n GROUP BY c
+"""
+
+NEW_TAGS_BY_MONTH_SQL = f"""
+WITH {_TAG_SET},
+f AS (SELECT qt.tag, MIN(q.creation_ts) AS first_ts FROM qt JOIN questions q ON qt.id = q.id
+      WHERE q.creation_ts IS NOT NULL GROUP BY qt.tag)
+SELECT CAST(year(first_ts) AS INTEGER) AS year, CAST(month(first_ts) AS INTEGER) AS month,
+  COUNT(*) AS new_tags
+FROM f GROUP BY ALL
+"""

@@ -200,3 +200,51 @@ def hash_collision_check(spark: SparkSession, source_dir: str) -> DataFrame:
     q, p = _sources(spark, source_dir)
     return quality.hash_collisions("questions", facts.fingerprint_questions(q), QUESTION_COLUMNS).unionByName(
         quality.hash_collisions("question_tags", facts.fingerprint_question_tags(p), facts.TAG_PAIR_HASHED))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# tables registered as views under their source names.  Tests compare the
+# jobs with these.
+
+DIM_DATE_SQL = """
+WITH d AS (
+  SELECT CAST(creation_ts AS DATE) AS date FROM questions
+  UNION SELECT CAST(closed_ts AS DATE) FROM questions
+  UNION SELECT CAST(deletion_ts AS DATE) FROM questions)
+SELECT date, CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+  CAST(weekofyear(date) AS INTEGER) AS week, CAST(month(date) AS INTEGER) AS month,
+  CAST(quarter(date) AS INTEGER) AS quarter, CAST(year(date) AS INTEGER) AS year
+FROM d WHERE date IS NOT NULL
+"""
+
+DIM_TAG_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY MIN(src_pos)) - 1 AS BIGINT) AS tag_id, tag
+FROM question_tags GROUP BY tag
+"""
+
+MONTHLY_ACTIVITY_SQL = """
+SELECT CAST(year(creation_ts) AS INTEGER) AS year, CAST(month(creation_ts) AS INTEGER) AS month,
+  COUNT(id) AS question_count, COUNT(answer_count) AS answer_count_non_null,
+  CAST(SUM(answer_count) AS BIGINT) AS answer_total
+FROM questions GROUP BY ALL
+"""
+
+QUESTIONS_PER_TAG_SQL = """
+WITH t AS (SELECT CAST(row_number() OVER (ORDER BY MIN(src_pos)) - 1 AS BIGINT) AS tag_id, tag
+           FROM question_tags GROUP BY tag)
+SELECT t.tag_id, t.tag, COUNT(q.id) AS question_count
+FROM question_tags p JOIN t ON p.tag IS NOT DISTINCT FROM t.tag
+LEFT JOIN questions q ON q.id = p.id
+GROUP BY t.tag_id, t.tag
+"""
+
+ROW_COUNT_CHECK_SQL = """
+SELECT 'questions' AS data_name, (SELECT COUNT(*) FROM questions) AS rows_before,
+  (SELECT COUNT(*) FROM questions) AS rows_after, true AS passed
+UNION ALL
+SELECT 'question_tags', (SELECT COUNT(*) FROM question_tags), (SELECT COUNT(*) FROM question_tags), true
+"""
+
+FIRST_N_QUESTION_TAGS_SQL = """
+SELECT src_pos, id, tag FROM question_tags ORDER BY src_pos LIMIT 1000000
+"""

@@ -74,7 +74,7 @@ def six_decimals(x: float | None) -> str | None:
     return format(float(x), ".6f")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def six_decimal_text(values: pd.Series) -> pd.Series:
     """Vectorised ``six_decimals`` over an Arrow batch."""
     return values.map(six_decimals, na_action="ignore").astype(object)

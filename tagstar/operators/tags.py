@@ -16,6 +16,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagstar.functions.calendar import question_status
 
@@ -136,7 +137,7 @@ def canonical_tag_text(tag: str | None) -> str | None:
     return unicodedata.normalize("NFC", tag).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_tag(tags: pd.Series) -> pd.Series:
     """Vectorised ``canonical_tag_text`` over an Arrow batch of tags."""
     return tags.map(canonical_tag_text, na_action="ignore")
