@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstar.functions.calendar import hours_between
-from tagstar.operators import approx, quality, reports, sampling, tags
+from tagstar.operators import approx, graph, quality, reports, sampling, tags
 from tagstar.operators.quantiles import exact_percentiles
 from tagstar.sources.tables import read_source
 
@@ -135,6 +135,24 @@ def new_tags_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return tags.new_tags_by_month(_q(spark, source_dir), _p(spark, source_dir))
 
 
+def tag_cooccurrence_components(spark: SparkSession, source_dir: str, min_support: int = 5) -> DataFrame:
+    """Tags grouped into connected communities of frequent co-occurrence."""
+    co = tags.tag_cooccurrence(_q(spark, source_dir), _p(spark, source_dir))
+    links = co.where(F.col("question_count") >= min_support).select(
+        F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
+    comp = graph.connected_components(links)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")
+
+
+def tag_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of every tag on the co-occurrence graph weighted by shared questions."""
+    co = tags.tag_cooccurrence(_q(spark, source_dir), _p(spark, source_dir))
+    edges = co.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"),
+                      F.col("question_count").alias("weight"))
+    return graph.pagerank(edges, tol=1e-9).select(F.col("node").alias("tag"), "rank")
+
+
 def tag_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tag spellings that differ only by case, surrounding space or Unicode form."""
     return tags.tag_spelling_variants(_p(spark, source_dir))
