@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstar.functions.calendar import hours_between
-from tagstar.operators import approx, graph, quality, reports, sampling, tags
+from tagstar.operators import approx, graph, learn, quality, reports, sampling, tags
 from tagstar.operators.quantiles import exact_percentiles
+from tagstar.session import new_run_dir
+from tagstar.sources import lake
 from tagstar.sources.tables import read_source
 
 
@@ -174,6 +176,26 @@ def sample_questions_by_status(spark: SparkSession, source_dir: str, fraction: f
     return sampling.sample_by_status(_q(spark, source_dir), fraction, seed)
 
 
+def predict_question_closure(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Closure probability of each held-out question (id mod 10 = 0), from a model trained on the rest.
+
+    The fitted pipeline, with its parameters, is saved in a new run folder.
+    """
+    q, p = _q(spark, source_dir), _p(spark, source_dir)
+    held_out = F.col("id") % 10 == 0
+    feats = learn.closure_features(q, p, ~held_out)
+    root = new_run_dir(spark, "predict_question_closure")
+    feats = lake.stage(feats, f"{root}/features")
+    model = learn.train_closure_model(feats, seed)
+    model.write().overwrite().save(f"{root}/model")
+    return learn.predict_closure(model, feats)
+
+
+def suggest_tags_for_question(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """Up to five suggested new tags per question, from its tags and its owner's history."""
+    return learn.suggest_tags(_q(spark, source_dir), _p(spark, source_dir), n)
+
+
 # Reference SQL (DuckDB dialect) stating what each job above returns, over
 # tables registered as views under their source names.  Tests compare the
 # jobs with these.
@@ -340,3 +362,4 @@ SELECT CAST(year(first_ts) AS INTEGER) AS year, CAST(month(first_ts) AS INTEGER)
   COUNT(*) AS new_tags
 FROM f GROUP BY ALL
 """
+
