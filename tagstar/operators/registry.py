@@ -57,10 +57,19 @@ def pair_hash(id_col: str, tag_col: str) -> Column:
     return hash_text(F.concat(field_code(F.col(id_col), T.LongType()), field_code(F.col(tag_col), T.StringType())))
 
 
+def key_lookup(registry: DataFrame) -> DataFrame:
+    """One key per tag: the smallest id, should a registry ever list a tag twice.
+
+    Looking a tag up then yields exactly one key, so fact rows are never
+    multiplied; the uniqueness check reports such a registry separately.
+    """
+    return registry.groupBy("tag").agg(F.min("tag_id").alias("tag_id"))
+
+
 def tag_deltas(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Bridge rows of archive records keyed by ``registry``: path, record_no, question_id, tag_id, hash_key."""
     hashed = records.select("path", "record_no", "question_id", "tag",
                             pair_hash("question_id", "tag").alias("hash_key"))
-    keyed = attach_key(hashed, registry.select("tag_id", "tag"), "tag", "tag_id")
+    keyed = attach_key(hashed, key_lookup(registry), "tag", "tag_id")
     return keyed.select("path", "record_no", "question_id", "tag_id", "hash_key")
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tagstar.operators import facts, quality
 from tagstar.operators.dimensions import attach_key, observed_dates, with_date_parts
 from tagstar.operators.history import STATE_VALUES, latest_states
-from tagstar.operators.registry import extend_registry, tag_deltas
+from tagstar.operators.registry import extend_registry, key_lookup, tag_deltas
 from tagstar.sources import archives as archive_source
 from tagstar.sources import feed as feed_source
 from tagstar.sources import lake
@@ -121,7 +121,7 @@ def incremental_load(spark: SparkSession, inputs: Inputs, root: str) -> DataFram
     deltas = tag_deltas(records, extended).select("question_id", "tag_id", "hash_key")
     if bridge is None:
         base = facts.fingerprint_question_tags(inputs.question_tags)
-        bridge = attach_key(base.select("id", "tag", "hash_key"), extended.select("tag_id", "tag"), "tag", "tag_id") \
+        bridge = attach_key(base.select("id", "tag", "hash_key"), key_lookup(extended), "tag", "tag_id") \
             .select(F.col("id").alias("question_id"), "tag_id", "hash_key")
     bridge = lake.stage(bridge.unionByName(deltas), f"{root}/fact_question_tag/{run}")
 
