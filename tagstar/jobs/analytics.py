@@ -67,7 +67,9 @@ def lifecycle_lags_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct(F.lit("close").alias("kind"), hours_between(F.col("closed_ts"), F.col("creation_ts")).alias("lag")),
         F.struct(F.lit("delete").alias("kind"), hours_between(F.col("deletion_ts"), F.col("creation_ts")).alias("lag")),
     )).alias("_l")).select("year", "_l.kind", "_l.lag").where(F.col("lag") >= 0)
-    pct = exact_percentiles(lags, ["year", "kind"], "lag", [0.5, 0.9], ["p50_hours", "p90_hours"])
+    # groups are (creation year, kind): few by construction
+    pct = exact_percentiles(lags, ["year", "kind"], "lag", [0.5, 0.9], ["p50_hours", "p90_hours"],
+                            few_groups=True)
     return pct.select("year", "kind", F.col("n").alias("lag_count"), "p50_hours", "p90_hours")
 
 
@@ -76,7 +78,8 @@ def score_quartiles_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     q = _q(spark, source_dir).where(F.col("creation_ts").isNotNull() & F.col("score").isNotNull())
     scored = q.select(F.year("creation_ts").alias("year"), "score")
     mean = scored.groupBy("year").agg(F.avg("score").alias("mean"))
-    pct = exact_percentiles(scored, ["year"], "score", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    pct = exact_percentiles(scored, ["year"], "score", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
+                            few_groups=True)
     return pct.join(mean, "year").select("year", F.col("n").alias("count"), "mean", "p25", "p50", "p75")
 
 

@@ -126,9 +126,11 @@ PROFILED = {
 
 
 def _profile_inputs(spark: SparkSession, source_dir: str, job: str) -> dict:
-    q, p = _sources(spark, source_dir)
     _, m = _staged_model(spark, source_dir, job)
-    frames = {"questions": q, "question_tags": p, "dim_date": m.dim_date, "dim_tag": m.dim_tag,
+    # the staged hashed copies hold exactly the source rows (the row-count
+    # check has passed) in written, splittable parts
+    frames = {"questions": m.questions_hash, "question_tags": m.question_tags_hash,
+              "dim_date": m.dim_date, "dim_tag": m.dim_tag,
               "fact_question": m.fact_question, "fact_question_tag": m.fact_question_tag}
     return {name: (frames[name], cols) for name, cols in PROFILED.items()}
 
