@@ -34,6 +34,11 @@ CASES = [
     (model.report_questions_per_tag, model.QUESTIONS_PER_TAG_SQL),
     (model.check_row_count, model.ROW_COUNT_CHECK_SQL),
     (model.first_n_question_tags, model.FIRST_N_QUESTION_TAGS_SQL),
+    (model.fingerprint_questions, model.FINGERPRINT_QUESTIONS_SQL),
+    (model.fingerprint_question_tags, model.FINGERPRINT_QUESTION_TAGS_SQL),
+    (model.build_fact_question, model.FACT_QUESTION_SQL),
+    (model.build_fact_question_tag, model.FACT_QUESTION_TAG_SQL),
+    (model.check_unique_keys, model.UNIQUE_KEYS_CHECK_SQL),
 ]
 
 
