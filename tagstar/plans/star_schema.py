@@ -2,16 +2,16 @@
 
 Data flow:
 
-    questions ----> fingerprint --> stage --+--> dim_date, fact_question ----+
-                                            | row-count checks              |--> stage --> uniqueness
-    question_tags -> fingerprint --> stage -+--> dim_tag, fact_question_tag -+     checks
-                                                                                      |
-                                            publish raw + model zones <---------------+
-                                            load the four model tables into the warehouse
-
-Everything is staged under a run folder first; only when every row-count
-and uniqueness check has passed are the tables published under the lake
-root and loaded into the warehouse, so a failed check publishes nothing.
+    questions -----> fingerprint -> stage --+                     +-> dim_date -> stage -+
+                                            +-> row-count checks -+                      +-> uniqueness checks
+    question_tags -> fingerprint -> stage --+                     +-> dim_tag --> stage -+          |
+                                                                                                    v
+              publish raw copies, dimensions and facts (computed in place) -> load the warehouse
+
+The hashed sources and the dimensions are staged under a run folder first;
+only when every row-count and uniqueness check has passed are the tables
+published under the lake root (the facts computed straight into place) and
+loaded into the warehouse, so a failed check publishes nothing.
 Publishing overwrites each table, so rerunning the same inputs, also after a
 stop midway, leaves identical tables.
 """
@@ -50,14 +50,19 @@ class StarSchema:
         }
 
 
-def build_model(questions: DataFrame, pairs: DataFrame, staging: str) -> StarSchema:
-    """Fingerprint, check row counts and build the four model tables, all staged."""
+def stage_sources(questions: DataFrame, pairs: DataFrame, staging: str) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint and stage both sources; raise unless each copy has the source's row count."""
     qh = lake.stage(facts.fingerprint_questions(questions), f"{staging}/questions_hash")
     th = lake.stage(facts.fingerprint_question_tags(pairs), f"{staging}/question_tags_hash")
     counts = quality.row_count_report("questions", questions, qh).unionByName(
         quality.row_count_report("question_tags", pairs, th))
     quality.require(counts, "row-count check")
+    return qh, th
+
 
+def build_model(questions: DataFrame, pairs: DataFrame, staging: str) -> StarSchema:
+    """Fingerprint, check row counts and build the four model tables, all staged."""
+    qh, th = stage_sources(questions, pairs, staging)
     tags = lake.stage(facts.dim_tag(th), f"{staging}/dim_tag")
     return StarSchema(
         questions_hash=qh,
@@ -78,9 +83,16 @@ def build_star_schema(questions: DataFrame, pairs: DataFrame, root: str, staging
                       database: str = "warehouse", load_mode: str = "overwrite") -> DataFrame:
     """Run the whole reload; return ``table_name, zone, row_count`` of the published tables.
 
-    Raises ``quality.CheckFailed`` before publishing anything when a check fails.
+    Only the hashed sources and the two (small) dimensions are staged: both
+    checks run on them.  The facts are derived from the staged copies and
+    written once, straight into the model zone, after every check passed.
+    Raises ``quality.CheckFailed`` before publishing anything when a check
+    fails.
     """
-    model = build_model(questions, pairs, staging)
+    qh, th = stage_sources(questions, pairs, staging)
+    tags = lake.stage(facts.dim_tag(th), f"{staging}/dim_tag")
+    dates = lake.stage(facts.dim_date(qh), f"{staging}/dim_date")
+    model = StarSchema(qh, th, dates, tags, facts.fact_question(qh), facts.fact_question_tag(th, tags))
     quality.require(uniqueness_checks(model), "uniqueness check")
     manifest = lake.publish(model.zones(), root)
     spark = questions.sparkSession
