@@ -112,7 +112,7 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def _staged_model(spark: SparkSession, source_dir: str, job: str) -> tuple[str, star_schema.StarSchema]:
     q, p = _sources(spark, source_dir)
     root = new_run_dir(spark, job)
-    return root, star_schema.build_model(q, p, f"{root}/staging")
+    return root, star_schema.build_checked_model(q, p, f"{root}/staging")
 
 
 PROFILED = {

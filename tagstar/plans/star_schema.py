@@ -74,6 +74,21 @@ def build_model(questions: DataFrame, pairs: DataFrame, staging: str) -> StarSch
     )
 
 
+def build_checked_model(questions: DataFrame, pairs: DataFrame, staging: str) -> StarSchema:
+    """The model with staged sources and dimensions and facts derived lazily from them.
+
+    Both checks run here (row counts on the staged copies, uniqueness on
+    the staged dimensions), so writing the facts afterwards is safe; they
+    are computed once, wherever they are written.
+    """
+    qh, th = stage_sources(questions, pairs, staging)
+    tags = lake.stage(facts.dim_tag(th), f"{staging}/dim_tag")
+    dates = lake.stage(facts.dim_date(qh), f"{staging}/dim_date")
+    model = StarSchema(qh, th, dates, tags, facts.fact_question(qh), facts.fact_question_tag(th, tags))
+    quality.require(uniqueness_checks(model), "uniqueness check")
+    return model
+
+
 def uniqueness_checks(model: StarSchema) -> DataFrame:
     return quality.uniqueness_report("dim_date", model.dim_date, "date").unionByName(
         quality.uniqueness_report("dim_tag", model.dim_tag, "tag"))
@@ -89,11 +104,7 @@ def build_star_schema(questions: DataFrame, pairs: DataFrame, root: str, staging
     Raises ``quality.CheckFailed`` before publishing anything when a check
     fails.
     """
-    qh, th = stage_sources(questions, pairs, staging)
-    tags = lake.stage(facts.dim_tag(th), f"{staging}/dim_tag")
-    dates = lake.stage(facts.dim_date(qh), f"{staging}/dim_date")
-    model = StarSchema(qh, th, dates, tags, facts.fact_question(qh), facts.fact_question_tag(th, tags))
-    quality.require(uniqueness_checks(model), "uniqueness check")
+    model = build_checked_model(questions, pairs, staging)
     manifest = lake.publish(model.zones(), root)
     spark = questions.sparkSession
     lake.load_warehouse(spark, {t: lake.zone_path(root, "model", t) for t in MODEL_TABLES},
