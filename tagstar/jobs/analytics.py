@@ -190,7 +190,7 @@ def predict_question_closure(spark: SparkSession, source_dir: str, seed: int = 4
     root = new_run_dir(spark, "predict_question_closure")
     feats = lake.stage(feats, f"{root}/features")
     model = learn.train_closure_model(feats, seed)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     return learn.predict_closure(model, feats)
 
 
@@ -199,7 +199,7 @@ def suggest_tags_for_question(spark: SparkSession, source_dir: str, n: int = 5)
     return learn.suggest_tags(_q(spark, source_dir), _p(spark, source_dir), n)
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over
 # tables registered as views under their source names.  Tests compare the
 # jobs with these.
 

@@ -173,7 +173,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, mode: str = "overwrite"
     root, m = _staged_model(spark, source_dir, "load_warehouse")
     lake_root = f"{root}/lake"
     lake.publish({t: ("model", getattr(m, t)) for t in star_schema.MODEL_TABLES}, lake_root)
-    published = {t: lake.zone_path(lake_root, "model", t) for t in star_schema.MODEL_TABLES}
+    published = {t: lake.current_location(spark, lake_root, t) for t in star_schema.MODEL_TABLES}
     return lake.load_warehouse(spark, published, "tagstar_warehouse", f"{root}/warehouse", mode)
 
 
@@ -204,7 +204,7 @@ def hash_collision_check(spark: SparkSession, source_dir: str) -> DataFrame:
         quality.hash_collisions("question_tags", facts.fingerprint_question_tags(p), facts.TAG_PAIR_HASHED))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over
 # tables registered as views under their source names.  Tests compare the
 # jobs with these.
 

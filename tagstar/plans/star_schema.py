@@ -12,8 +12,9 @@ The hashed sources and the dimensions are staged under a run folder first;
 only when every row-count and uniqueness check has passed are the tables
 published under the lake root (the facts computed straight into place) and
 loaded into the warehouse, so a failed check publishes nothing.
-Publishing overwrites each table, so rerunning the same inputs, also after a
-stop midway, leaves identical tables.
+Publishing writes a new version of every table and commits the run in the
+lake's manifest, so rerunning the same inputs, also after a stop midway,
+makes identical tables current and deletes nothing.
 """
 
 from __future__ import annotations
@@ -107,6 +108,6 @@ def build_star_schema(questions: DataFrame, pairs: DataFrame, root: str, staging
     model = build_checked_model(questions, pairs, staging)
     manifest = lake.publish(model.zones(), root)
     spark = questions.sparkSession
-    lake.load_warehouse(spark, {t: lake.zone_path(root, "model", t) for t in MODEL_TABLES},
+    lake.load_warehouse(spark, {t: lake.current_location(spark, root, t) for t in MODEL_TABLES},
                         database, f"{root.rstrip('/')}/warehouse", load_mode)
     return manifest

@@ -1,13 +1,20 @@
 """Writing to the data lake and loading the warehouse.
 
 Tables are folders of Parquet (or headed CSV) parts under a root URI, one
-sub-folder per zone.  Writes replace the previous version of a table with
-Spark's ``overwrite`` mode, so a rerun after a stop leaves the same table.
-Warehouse tables are catalog tables over a folder, matched by column name.
+sub-folder per zone.  Nothing here deletes data: a write refuses an existing
+folder unless told to append, and publishing writes every table of a run
+into a new version folder (``<root>/<zone>/<table>/<run>``), then commits
+the run by appending its rows to an append-only manifest
+(``<root>/_published``).  The current version of a table is the one of the
+latest committed run, so each run replaces the previous one for readers, a
+run stopped before its commit is invisible, and a rerun on the same inputs
+commits identical tables.  Warehouse tables are catalog tables whose data
+folder is likewise new on every overwrite load; columns match by name.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +42,9 @@ def zone_path(root: str, zone: str, table: str) -> str:
     return f"{root.rstrip('/')}/{zone}/{table}"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as a folder at ``path`` (Parquet or headed CSV)."""
+    """Write ``df`` as a new folder at ``path`` (Parquet or headed CSV), or append to it."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -62,21 +69,48 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish(tables: Mapping[str, tuple[str, DataFrame]], root: str, fmt: str = "parquet") -> DataFrame:
-    """Write each ``name -> (zone, df)`` under ``root/zone/name``; return a manifest.
+MANIFEST = "_published"
+MANIFEST_SCHEMA = ("run string, committed_at timestamp_ntz, table_name string, zone string, "
+                   "location string, row_count bigint")
 
-    The manifest holds ``table_name, zone, row_count`` counted from the
-    written tables.
+
+def publish(tables: Mapping[str, tuple[str, DataFrame]], root: str, fmt: str = "parquet",
+            run: str | None = None) -> DataFrame:
+    """Write each ``name -> (zone, df)`` as a new version under ``root``; commit; return the manifest rows.
+
+    Every table is written first; the manifest rows (``run, committed_at,
+    table_name, zone, location, row_count``, counted from the written data)
+    are appended last, which commits the run.
     """
+    root = root.rstrip("/")
+    run = run or uuid.uuid4().hex[:12]
     spark = None
     rows = []
     for name, (zone, df) in tables.items():
         spark = df.sparkSession
-        path = zone_path(root, zone, name)
+        path = f"{zone_path(root, zone, name)}/{run}"
         write_table(df, path, fmt)
         written = spark.read.parquet(path) if fmt == "parquet" else read_csv_table(spark, path, df.schema)
-        rows.append((name, zone, written.count()))
-    return spark.createDataFrame(rows, "table_name string, zone string, row_count bigint")
+        rows.append((name, zone, path, written.count()))
+    manifest = spark.createDataFrame(rows, "table_name string, zone string, location string, row_count bigint")
+    manifest = manifest.select(F.lit(run).alias("run"), F.localtimestamp().alias("committed_at"), "*")
+    manifest.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    return manifest.select("table_name", "zone", "row_count")
+
+
+def current_location(spark: SparkSession, root: str, table: str) -> str:
+    """Folder of the latest committed version of ``table`` under ``root``."""
+    m = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/{MANIFEST}")
+    row = (m.where(F.col("table_name") == table)
+           .agg(F.max_by("location", F.struct("committed_at", "run")).alias("loc")).first())
+    if row is None or row["loc"] is None:
+        raise KeyError(f"{table} was never published under {root}")
+    return row["loc"]
+
+
+def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The latest committed version of a published Parquet table."""
+    return spark.read.parquet(current_location(spark, root, table))
 
 
 def load_table(df: DataFrame, table: str, location: str, mode: str = "overwrite") -> int:
@@ -95,7 +129,9 @@ def load_table(df: DataFrame, table: str, location: str, mode: str = "overwrite"
             raise ValueError(f"columns {sorted(missing)} missing for {table}")
         df.select(*target_cols).write.mode("append").saveAsTable(table)
     else:
-        df.write.mode("overwrite").option("path", location).saveAsTable(table)
+        # a new data folder on every load: the previous one is left alone
+        df.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{uuid.uuid4().hex[:12]}") \
+            .saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table).count()
 
@@ -110,6 +146,3 @@ def load_warehouse(spark: SparkSession, published: Mapping[str, str], database:
         rows.append((name, n))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
-
-def partition_counts(df: DataFrame, col: str) -> DataFrame:
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))

@@ -24,6 +24,8 @@ order, so late batches cannot overwrite newer states.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,7 +128,7 @@ def merged_state(spark: SparkSession, root: str, questions: DataFrame) -> DataFr
 
 
 def write_merged_state(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
-    """Materialise the merged snapshot as a table under ``root`` and return it."""
-    path = f"{root.rstrip('/')}/merged_state"
-    merged_state(spark, root, questions).write.mode("overwrite").parquet(path)
+    """Materialise the merged snapshot as a new table version under ``root`` and return it."""
+    path = f"{root.rstrip('/')}/merged_state/{uuid.uuid4().hex[:12]}"
+    merged_state(spark, root, questions).write.parquet(path)
     return spark.read.parquet(path)

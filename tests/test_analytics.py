@@ -1,4 +1,4 @@
-"""Analytics without a single SQL statement: brute force, exact references and tolerances."""
+"""Analytics without a single SQL statement: brute force, exact recomputation and tolerances."""
 
 from __future__ import annotations
 

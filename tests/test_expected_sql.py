@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB over the same tables."""
+"""Each job against expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -44,6 +44,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     src = f"{data_dir}/{folder}"
     assert_same_rows(job(spark, src), duck(sql, src))

@@ -13,6 +13,7 @@ from tagstar.operators import facts, quality, reports
 from tagstar.operators.dimensions import key_dimension
 from tagstar.operators.keys import dense_keys, position_bucket
 from tagstar.plans import star_schema
+from tagstar.sources import lake
 from tagstar.sources.tables import QUESTION_TAGS, QUESTIONS
 
 T = dt.datetime
@@ -154,25 +155,35 @@ def test_row_count_check_fails_on_missing_row(edge):
         quality.require(quality.row_count_report("questions", q, qh.where("id <> 3")))
 
 
-def test_star_schema_publishes_nothing_when_a_check_fails(spark, edge, tmp_path):
+def test_star_schema_publishes_nothing_when_a_check_fails(spark, edge, tmp_path, monkeypatch):
     q, p = edge
-    # a pair table whose dimension repeats a tag: same text keyed twice
-    bad_model = star_schema.build_model(q, p, str(tmp_path / "staging"))
-    bad_model.dim_tag = bad_model.dim_tag.unionByName(bad_model.dim_tag.limit(1))
+    good = facts.dim_tag
+
+    def repeated_tag(pairs):
+        # a faulty dimension builder: one tag keyed twice
+        d = good(pairs)
+        return d.unionByName(d.where("tag_id = 0").withColumn("tag_id", F.lit(99).cast("long")))
+    monkeypatch.setattr(facts, "dim_tag", repeated_tag)
+    root = tmp_path / "lake"
     with pytest.raises(quality.CheckFailed):
-        quality.require(star_schema.uniqueness_checks(bad_model))
-    lake_root = tmp_path / "lake"
-    assert not lake_root.exists()
+        star_schema.build_star_schema(q, p, str(root), str(tmp_path / "staging"), database="t_wh_fail")
+    assert not root.exists()
+    assert not spark.catalog.tableExists("t_wh_fail.fact_question")
 
 
 def test_star_schema_rerun_gives_same_tables(spark, edge, tmp_path):
     q, p = edge
     root = str(tmp_path / "lake")
     m1 = star_schema.build_star_schema(q, p, root, str(tmp_path / "s1"), database="t_wh1")
-    first = {t: sorted(map(str, spark.read.parquet(f"{root}/model/{t}").collect())) for t in star_schema.MODEL_TABLES}
+    first = {t: sorted(map(str, lake.read_current(spark, root, t).collect())) for t in star_schema.MODEL_TABLES}
+    first_locations = {t: lake.current_location(spark, root, t) for t in star_schema.MODEL_TABLES}
     m2 = star_schema.build_star_schema(q, p, root, str(tmp_path / "s2"), database="t_wh1")
-    second = {t: sorted(map(str, spark.read.parquet(f"{root}/model/{t}").collect())) for t in star_schema.MODEL_TABLES}
+    second = {t: sorted(map(str, lake.read_current(spark, root, t).collect())) for t in star_schema.MODEL_TABLES}
     assert first == second
+    # the rerun made new versions current and left the earlier ones in place
+    for t, loc in first_locations.items():
+        assert lake.current_location(spark, root, t) != loc
+        assert spark.read.parquet(loc).count() == lake.read_current(spark, root, t).count()
     assert sorted(map(tuple, m1.collect())) == sorted(map(tuple, m2.collect()))
     counts = {r["table_name"]: r["row_count"] for r in m1.collect()}
     assert counts["fact_question_tag"] == len(EDGE_PAIRS) and counts["dim_tag"] == 5
