@@ -35,8 +35,12 @@ def with_date_parts(dates: DataFrame) -> DataFrame:
 
 
 def date_dimension(df: DataFrame, ts_cols: Sequence[str]) -> DataFrame:
-    """One row per calendar date observed in any of ``ts_cols``, with its parts."""
-    return with_date_parts(observed_dates(df, ts_cols))
+    """One row per calendar date observed in any of ``ts_cols``, with its parts, in date order.
+
+    The sort runs on the distinct dates only (at most one row per calendar
+    day), so it costs nothing next to the scan.
+    """
+    return with_date_parts(observed_dates(df, ts_cols)).orderBy("date")
 
 
 def key_dimension(df: DataFrame, value_col: str, pos_col: str, key_col: str,
