@@ -155,7 +155,8 @@ def tag_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     co = tags.tag_cooccurrence(_q(spark, source_dir), _p(spark, source_dir))
     edges = co.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"),
                       F.col("question_count").alias("weight"))
-    return graph.pagerank(edges, tol=1e-9).select(F.col("node").alias("tag"), "rank")
+    # a 1e-7 change over ten rounds leaves well under 1e-7 relative error
+    return graph.pagerank(edges, tol=1e-7).select(F.col("node").alias("tag"), "rank")
 
 
 def tag_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:

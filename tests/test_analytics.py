@@ -238,3 +238,19 @@ def test_closure_model_beats_chance(spark, sf001):
 @pytest.mark.parametrize("folder", ["odd"])
 def test_hash_collision_check_is_empty(spark, data_dir, folder):
     assert model.hash_collision_check(spark, f"{data_dir}/{folder}").count() == 0
+
+
+def test_tag_rank_within_tolerance_of_fixed_point(spark, sf001):
+    got = analytics.tag_rank(spark, sf001).toPandas().set_index("tag")["rank"]
+    co = analytics.tag_cooccurrence(spark, sf001).toPandas()
+    e = pd.concat([co.rename(columns={"tag_a": "u", "tag_b": "v"}),
+                   co.rename(columns={"tag_b": "u", "tag_a": "v"})])[["u", "v", "question_count"]]
+    e["p"] = e.question_count / e.groupby("u").question_count.transform("sum")
+    nodes = pd.Index(sorted(set(e.u)))
+    r = pd.Series(1.0 / len(nodes), index=nodes)
+    for _ in range(400):
+        flow = (e.p * r.reindex(e.u).to_numpy()).groupby(e.v.to_numpy()).sum()
+        r = 0.15 / len(nodes) + 0.85 * flow.reindex(nodes, fill_value=0.0)
+    assert set(got.index) == set(nodes)
+    rel = ((got.reindex(nodes) - r).abs() / r).max()
+    assert rel < 1e-6, rel
