@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstar.jobs import model
 from tagstar.operators import facts, history
 from tagstar.operators.dimensions import observed_dates, with_date_parts
 from tagstar.operators.registry import extend_registry, tag_deltas
@@ -142,3 +143,117 @@ def incremental_star_schema_load(spark: SparkSession, source_dir: str) -> DataFr
     inputs = incremental.Inputs(q, p, feed, archives, registry)
     return incremental.incremental_load(spark, inputs, new_run_dir(spark, "incremental_star_schema_load"))
 
+
+
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return,
+# over tables registered as views under their source names.  Tests compare
+# the jobs with these.
+
+_QUESTION_HASH = model.sql_row_hash(model.QUESTION_HASH_FIELDS)
+_INT = r"[+-]?[0-9]+(\.0)?"
+_TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?"
+
+
+def _sql_clean(col: str) -> str:
+    return f"CASE WHEN trim({col}, ' ') IN ('NA', '') THEN NULL ELSE trim({col}, ' ') END"
+
+
+def _sql_int(col: str, kind: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '{_INT}') "
+            f"THEN TRY_CAST(regexp_replace({col}, '\\.0$', '') AS {kind}) END")
+
+
+def _sql_ts(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '{_TS}') "
+            f"THEN TRY_CAST(replace(regexp_replace({col}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END")
+
+
+_FEED_TYPES = [("id", "id", "BIGINT"), ("creation_date", "creation_ts", "ts"), ("closed_date", "closed_ts", "ts"),
+               ("deletion_date", "deletion_ts", "ts"), ("score", "score", "INTEGER"),
+               ("owner_user_id", "owner_user_id", "BIGINT"), ("answer_count", "answer_count", "INTEGER")]
+
+# Every delivered line once, with cleaned text (_t) and typed values, and
+# whether the line is valid.
+_CHECKED_FEED = (
+    "lines AS (SELECT DISTINCT ON (batch_file, line_no) * FROM question_feed),\n"
+    "cleaned AS (SELECT batch_file, line_no, batch_date, received_ts, "
+    + ", ".join(f"{_sql_clean(raw)} AS {name}_t" for raw, name, _ in _FEED_TYPES) + " FROM lines),\n"
+    "typed AS (SELECT *, "
+    + ", ".join((f"{_sql_ts(name + '_t')}" if kind == "ts" else f"{_sql_int(name + '_t', kind)}") + f" AS {name}"
+                for _, name, kind in _FEED_TYPES) + " FROM cleaned),\n"
+    "checked AS (SELECT *, (id IS NOT NULL AND id > 0 AND "
+    + " AND ".join(f"({name}_t IS NULL OR {name} IS NOT NULL)" for _, name, _ in _FEED_TYPES)
+    + " AND (answer_count IS NULL OR answer_count >= 0)) AS valid FROM typed)"
+)
+
+INGEST_QUESTION_FEED_SQL = f"""
+WITH {_CHECKED_FEED}
+SELECT batch_file, line_no, batch_date, received_ts, id, creation_ts, closed_ts, deletion_ts, score,
+  owner_user_id, answer_count
+FROM checked WHERE valid
+"""
+
+DAILY_FEED_SUMMARY_SQL = f"""
+WITH {_CHECKED_FEED},
+raw AS (SELECT batch_file, COUNT(*) AS delivered_rows, MAX(received_ts) AS latest, MIN(batch_date) AS batch_date
+        FROM question_feed GROUP BY batch_file),
+d AS (SELECT batch_file, COUNT(*) AS distinct_lines, COUNT(*) FILTER (WHERE valid) AS valid_lines
+      FROM checked GROUP BY batch_file)
+SELECT raw.batch_file, raw.batch_date, delivered_rows, distinct_lines, valid_lines,
+  distinct_lines - valid_lines AS invalid_lines,
+  (epoch_us(latest) - epoch_us(CAST(raw.batch_date + INTERVAL 1 DAY AS TIMESTAMP))) / 3.6e9 AS lateness_hours
+FROM raw JOIN d USING (batch_file)
+"""
+
+_LATEST = """
+latest AS (SELECT id, arg_max(struct_pack(creation_ts, closed_ts, deletion_ts, score, owner_user_id,
+                                          answer_count), struct_pack(batch_date, line_no)) AS s
+           FROM checked WHERE valid {cond} GROUP BY id)
+"""
+
+_MERGED = """
+SELECT id, s.creation_ts AS creation_ts, s.closed_ts AS closed_ts, s.deletion_ts AS deletion_ts,
+  s.score AS score, s.owner_user_id AS owner_user_id, s.answer_count AS answer_count FROM latest
+UNION ALL
+SELECT id, creation_ts, closed_ts, deletion_ts, score, owner_user_id, answer_count FROM questions
+WHERE id NOT IN (SELECT id FROM latest)
+"""
+
+UPSERT_QUESTIONS_SQL = f"""
+WITH {_CHECKED_FEED}, {_LATEST.format(cond="")}
+{_MERGED}
+"""
+
+QUESTION_STATE_AS_OF_SQL = f"""
+WITH {_CHECKED_FEED}, {_LATEST.format(cond="AND batch_date <= DATE '" + DEFAULT_AS_OF + "'")},
+m AS ({_MERGED})
+SELECT *, CASE WHEN closed_ts IS NOT NULL THEN 'Closed' WHEN deletion_ts IS NOT NULL THEN 'Deleted'
+  ELSE 'Open' END AS status
+FROM m
+"""
+
+EXTEND_DIM_DATE_SQL = f"""
+WITH {_CHECKED_FEED}, {_LATEST.format(cond="")},
+m AS ({_MERGED}),
+new_dates AS (
+  SELECT CAST(x AS DATE) AS date FROM (SELECT creation_ts AS x FROM m UNION ALL SELECT closed_ts FROM m
+                                       UNION ALL SELECT deletion_ts FROM m) WHERE x IS NOT NULL
+  EXCEPT
+  SELECT CAST(x AS DATE) FROM (SELECT creation_ts AS x FROM questions UNION ALL SELECT closed_ts FROM questions
+                               UNION ALL SELECT deletion_ts FROM questions) WHERE x IS NOT NULL)
+SELECT date, CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+  CAST(weekofyear(date) AS INTEGER) AS week, CAST(month(date) AS INTEGER) AS month,
+  CAST(quarter(date) AS INTEGER) AS quarter, CAST(year(date) AS INTEGER) AS year
+FROM new_dates
+"""
+
+DETECT_QUESTION_CHANGES_SQL = f"""
+WITH {_CHECKED_FEED}, {_LATEST.format(cond="")},
+new_state AS (SELECT id, s.creation_ts AS creation_ts, s.closed_ts AS closed_ts, s.deletion_ts AS deletion_ts,
+                s.score AS score, s.owner_user_id AS owner_user_id, s.answer_count AS answer_count FROM latest),
+n AS (SELECT id, {_QUESTION_HASH} AS new_hash FROM new_state),
+o AS (SELECT id, {_QUESTION_HASH} AS old_hash FROM questions)
+SELECT n.id, CASE WHEN o.old_hash IS NULL THEN 'inserted' WHEN o.old_hash <> n.new_hash THEN 'updated'
+  ELSE 'unchanged' END AS change, o.old_hash, n.new_hash
+FROM n LEFT JOIN o ON n.id = o.id
+"""

@@ -252,28 +252,28 @@ SELECT src_pos, id, tag FROM question_tags ORDER BY src_pos LIMIT 1000000
 """
 
 
-def _sql_field(col: str, kind: str) -> str:
+def sql_field_code(col: str, kind: str) -> str:
     """DuckDB text of the fingerprint encoding of one column (``N`` or ``<len>:<text>``)."""
     text = f"strftime({col}, '%Y-%m-%d %H:%M:%S.%f')" if kind == "ts" else f"CAST({col} AS VARCHAR)"
     return f"CASE WHEN {col} IS NULL THEN 'N' ELSE CAST(length({text}) AS VARCHAR) || ':' || {text} END"
 
 
-def _sql_hash(fields: list[tuple[str, str]]) -> str:
-    body = " || ".join(_sql_field(c, k) for c, k in fields)
+def sql_row_hash(fields: list[tuple[str, str]]) -> str:
+    body = " || ".join(sql_field_code(c, k) for c, k in fields)
     return f"CAST('0x' || substr(md5({body}), 1, 15) AS BIGINT)"
 
 
-_QUESTION_FIELDS = [("id", "int"), ("creation_ts", "ts"), ("closed_ts", "ts"), ("deletion_ts", "ts"),
+QUESTION_HASH_FIELDS = [("id", "int"), ("creation_ts", "ts"), ("closed_ts", "ts"), ("deletion_ts", "ts"),
                     ("score", "int"), ("owner_user_id", "int"), ("answer_count", "int")]
 
 FINGERPRINT_QUESTIONS_SQL = f"""
 SELECT id, creation_ts, closed_ts, deletion_ts, score, owner_user_id, answer_count,
-  {_sql_hash(_QUESTION_FIELDS)} AS hash_key
+  {sql_row_hash(QUESTION_HASH_FIELDS)} AS hash_key
 FROM questions
 """
 
 FINGERPRINT_QUESTION_TAGS_SQL = f"""
-SELECT src_pos, id, tag, {_sql_hash([("id", "int"), ("tag", "text")])} AS hash_key FROM question_tags
+SELECT src_pos, id, tag, {sql_row_hash([("id", "int"), ("tag", "text")])} AS hash_key FROM question_tags
 """
 
 FACT_QUESTION_SQL = f"""
@@ -281,14 +281,14 @@ SELECT id, owner_user_id, score, answer_count,
   CASE WHEN closed_ts IS NOT NULL THEN 'Closed' WHEN deletion_ts IS NOT NULL THEN 'Deleted' ELSE 'Open' END
     AS status,
   creation_ts, CAST(creation_ts AS DATE) AS creation_date, closed_ts, CAST(closed_ts AS DATE) AS closed_date,
-  deletion_ts, CAST(deletion_ts AS DATE) AS deletion_date, {_sql_hash(_QUESTION_FIELDS)} AS hash_key
+  deletion_ts, CAST(deletion_ts AS DATE) AS deletion_date, {sql_row_hash(QUESTION_HASH_FIELDS)} AS hash_key
 FROM questions
 """
 
 FACT_QUESTION_TAG_SQL = f"""
 WITH t AS (SELECT CAST(row_number() OVER (ORDER BY MIN(src_pos)) - 1 AS BIGINT) AS tag_id, tag
            FROM question_tags GROUP BY tag)
-SELECT p.id AS question_id, t.tag_id, {_sql_hash([("p.id", "int"), ("p.tag", "text")])} AS hash_key
+SELECT p.id AS question_id, t.tag_id, {sql_row_hash([("p.id", "int"), ("p.tag", "text")])} AS hash_key
 FROM question_tags p JOIN t ON p.tag IS NOT DISTINCT FROM t.tag
 """
 

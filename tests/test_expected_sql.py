@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagstar.jobs import analytics, model
+from tagstar.jobs import analytics, feed, model
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -39,6 +39,12 @@ CASES = [
     (model.build_fact_question, model.FACT_QUESTION_SQL),
     (model.build_fact_question_tag, model.FACT_QUESTION_TAG_SQL),
     (model.check_unique_keys, model.UNIQUE_KEYS_CHECK_SQL),
+    (feed.ingest_question_feed, feed.INGEST_QUESTION_FEED_SQL),
+    (feed.daily_feed_summary, feed.DAILY_FEED_SUMMARY_SQL),
+    (feed.upsert_questions_from_feed, feed.UPSERT_QUESTIONS_SQL),
+    (feed.question_state_as_of, feed.QUESTION_STATE_AS_OF_SQL),
+    (feed.extend_dim_date, feed.EXTEND_DIM_DATE_SQL),
+    (feed.detect_question_changes, feed.DETECT_QUESTION_CHANGES_SQL),
 ]
 
 
