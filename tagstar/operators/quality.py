@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagstar.functions.fingerprint import row_text
 
@@ -86,6 +85,3 @@ def hash_collisions(table_name: str, hashed: DataFrame, cols: Sequence[str],
             .select(F.lit(table_name).alias("table_name"), F.col(hash_col).alias("hash_key"),
                     "distinct_contents"))
 
-
-def empty_report(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -39,7 +39,6 @@ from tagstar.sources import lake
 from tagstar.sources.tables import QUESTION_COLUMNS
 
 LEDGER_SCHEMA = "version int, kind string, name string, location string"
-TABLES = ["snapshot", "dim_date", "dim_tag", "fact_question", "fact_question_tag"]
 
 
 @dataclass
