@@ -302,3 +302,38 @@ SELECT 'dim_date' AS table_name, 'date' AS column_name, (SELECT COUNT(*) FROM d)
 UNION ALL
 SELECT 'dim_tag', 'tag', (SELECT COUNT(*) FROM t), (SELECT COUNT(*) FROM t), true
 """
+
+_MODEL_COUNTS = """
+WITH d AS (SELECT DISTINCT CAST(x AS DATE) AS date FROM (
+             SELECT creation_ts AS x FROM questions UNION ALL SELECT closed_ts FROM questions
+             UNION ALL SELECT deletion_ts FROM questions) WHERE x IS NOT NULL)
+SELECT 'dim_date' AS table_name, 'model' AS zone, (SELECT COUNT(*) FROM d) AS row_count
+UNION ALL SELECT 'dim_tag', 'model', (SELECT COUNT(DISTINCT struct_pack(tag)) FROM question_tags)
+UNION ALL SELECT 'fact_question', 'model', (SELECT COUNT(*) FROM questions)
+UNION ALL SELECT 'fact_question_tag', 'model', (SELECT COUNT(*) FROM question_tags)
+"""
+
+STAR_SCHEMA_COUNTS_SQL = f"""
+{_MODEL_COUNTS}
+UNION ALL SELECT 'questions_hash', 'raw', (SELECT COUNT(*) FROM questions)
+UNION ALL SELECT 'question_tags_hash', 'raw', (SELECT COUNT(*) FROM question_tags)
+"""
+
+MODEL_TABLE_COUNTS_SQL = f"""
+SELECT table_name, row_count FROM ({_MODEL_COUNTS})
+"""
+
+FACT_BY_YEAR_COUNTS_SQL = """
+SELECT CAST(year(creation_ts) AS INTEGER) AS creation_year, COUNT(*) AS row_count FROM questions GROUP BY 1
+"""
+
+HASH_COLLISIONS_SQL = f"""
+WITH c AS (
+  SELECT 'questions' AS table_name, {sql_row_hash(QUESTION_HASH_FIELDS)} AS hash_key,
+    {" || ".join(sql_field_code(c, k) for c, k in QUESTION_HASH_FIELDS)} AS content FROM questions
+  UNION ALL
+  SELECT 'question_tags', {sql_row_hash([("id", "int"), ("tag", "text")])},
+    {sql_field_code("id", "int")} || {sql_field_code("tag", "text")} FROM question_tags)
+SELECT table_name, hash_key, COUNT(DISTINCT content) AS distinct_contents FROM c
+GROUP BY table_name, hash_key HAVING COUNT(DISTINCT content) > 1
+"""

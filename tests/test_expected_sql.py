@@ -45,6 +45,11 @@ CASES = [
     (feed.question_state_as_of, feed.QUESTION_STATE_AS_OF_SQL),
     (feed.extend_dim_date, feed.EXTEND_DIM_DATE_SQL),
     (feed.detect_question_changes, feed.DETECT_QUESTION_CHANGES_SQL),
+    (model.build_star_schema, model.STAR_SCHEMA_COUNTS_SQL),
+    (model.export_model_csv, model.MODEL_TABLE_COUNTS_SQL),
+    (model.load_warehouse, model.MODEL_TABLE_COUNTS_SQL),
+    (model.publish_fact_by_year, model.FACT_BY_YEAR_COUNTS_SQL),
+    (model.hash_collision_check, model.HASH_COLLISIONS_SQL),
 ]
 
 
