@@ -257,3 +257,24 @@ SELECT n.id, CASE WHEN o.old_hash IS NULL THEN 'inserted' WHEN o.old_hash <> n.n
   ELSE 'unchanged' END AS change, o.old_hash, n.new_hash
 FROM n LEFT JOIN o ON n.id = o.id
 """
+
+SCD2_QUESTION_HISTORY_SQL = f"""
+WITH {_CHECKED_FEED},
+per_day AS (SELECT id, batch_date AS valid_from,
+                   arg_max(struct_pack(creation_ts, closed_ts, deletion_ts, score, owner_user_id, answer_count),
+                           line_no) AS s
+            FROM checked WHERE valid GROUP BY id, batch_date),
+states AS (
+  SELECT id, CAST(NULL AS DATE) AS valid_from, creation_ts, closed_ts, deletion_ts, score, owner_user_id,
+    answer_count FROM questions
+  UNION ALL
+  SELECT id, valid_from, s.creation_ts, s.closed_ts, s.deletion_ts, s.score, s.owner_user_id, s.answer_count
+  FROM per_day),
+hashed AS (SELECT *, {_QUESTION_HASH} AS hash_key FROM states),
+marked AS (SELECT *, lag(hash_key) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS prev FROM hashed),
+kept AS (SELECT * FROM marked WHERE prev IS NULL OR prev <> hash_key)
+SELECT id, creation_ts, closed_ts, deletion_ts, score, owner_user_id, answer_count,
+  CAST(row_number() OVER w AS INTEGER) AS version, valid_from, lead(valid_from) OVER w AS valid_to,
+  lead(valid_from) OVER w IS NULL AS is_current, hash_key
+FROM kept WINDOW w AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)
+"""

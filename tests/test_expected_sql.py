@@ -50,6 +50,7 @@ CASES = [
     (model.load_warehouse, model.MODEL_TABLE_COUNTS_SQL),
     (model.publish_fact_by_year, model.FACT_BY_YEAR_COUNTS_SQL),
     (model.hash_collision_check, model.HASH_COLLISIONS_SQL),
+    (feed.scd2_question_history, feed.SCD2_QUESTION_HISTORY_SQL),
 ]
 
 
