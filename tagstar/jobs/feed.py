@@ -278,3 +278,11 @@ SELECT id, creation_ts, closed_ts, deletion_ts, score, owner_user_id, answer_cou
   lead(valid_from) OVER w IS NULL AS is_current, hash_key
 FROM kept WINDOW w AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)
 """
+
+FEED_BATCH_COUNTS_SQL = f"""
+WITH {_CHECKED_FEED}
+SELECT c.batch_date, COUNT(*) AS valid_lines, COUNT(DISTINCT c.id) AS distinct_ids,
+  COUNT(DISTINCT c.id) FILTER (WHERE q.id IS NULL) AS new_ids
+FROM checked c LEFT JOIN (SELECT DISTINCT id FROM questions) q ON q.id = c.id
+WHERE c.valid GROUP BY c.batch_date
+"""
