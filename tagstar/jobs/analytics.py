@@ -367,3 +367,19 @@ SELECT CAST(year(first_ts) AS INTEGER) AS year, CAST(month(first_ts) AS INTEGER)
 FROM f GROUP BY ALL
 """
 
+
+# Unicode white space removed around a tag before comparing spellings
+# (tab, line feed, vertical tab, form feed, carriage return, file/group/
+# record/unit separators, space, next line, no-break space, ogham space,
+# en quad to hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space).
+_TAG_WHITE_SPACE_CODES = [0x9, 0xA, 0xB, 0xC, 0xD, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+                          *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_TAG_WHITE_SPACE_SQL = " || ".join(f"chr({c})" for c in _TAG_WHITE_SPACE_CODES)
+
+TAG_SPELLING_VARIANTS_SQL = f"""
+WITH t AS (SELECT tag, COUNT(*) AS rows FROM question_tags WHERE tag IS NOT NULL GROUP BY tag),
+c AS (SELECT tag, lower(trim(nfc_normalize(tag), {_TAG_WHITE_SPACE_SQL})) AS canonical, rows FROM t)
+SELECT tag, canonical, rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING COUNT(*) > 1)
+"""

@@ -51,6 +51,7 @@ CASES = [
     (model.publish_fact_by_year, model.FACT_BY_YEAR_COUNTS_SQL),
     (model.hash_collision_check, model.HASH_COLLISIONS_SQL),
     (feed.scd2_question_history, feed.SCD2_QUESTION_HISTORY_SQL),
+    (analytics.tag_spelling_variants, analytics.TAG_SPELLING_VARIANTS_SQL),
 ]
 
 
