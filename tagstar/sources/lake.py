@@ -139,7 +139,7 @@ def load_table(df: DataFrame, table: str, location: str, mode: str = "overwrite"
 def load_warehouse(spark: SparkSession, published: Mapping[str, str], database: str,
                    location: str, mode: str = "overwrite") -> DataFrame:
     """Load published Parquet tables ``name -> path`` into ``database``; return row counts."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}'")
     rows = []
     for name, path in published.items():
         n = load_table(spark.read.parquet(path), f"{database}.{name}", f"{location.rstrip('/')}/{name}", mode)
