@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from tagstar.llm.exact import exact_duplicates
 from tagstar.llm.mixing import plan_mix
 from tagstar.llm.packing import pack_sequences
+from tagstar.llm.passages import remove_repeats
+from tagstar.llm.quality import fit_grades, with_grades
 from tagstar.llm.shards import number_slots, rendezvous_shard, shard_records
 from tagstar.llm.simhash import simhash_duplicates
 from tagstar.llm.token_files import token_index, write_token_files
 from tagstar.llm.tokens import encode_texts
 from tagstar.llm.toxicity import fit_toxicity, with_toxicity
+from tagstar.llm.vectors import near_vectors
 from tagstar.session import new_run_dir
 from tagstar.sources.tables import read_source
 
@@ -97,3 +100,26 @@ def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_toxicity(docs, read_source(spark, source_dir, "labels").where(~held_out()))
     return with_toxicity(docs.select("doc_id", "text"), model, "score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages that already stand in an earlier one."""
+    return remove_repeats(read_source(spark, source_dir, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return near_vectors(read_source(spark, source_dir, "embeddings"))
+
+
+def quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to keep.
+
+    Grades come from two marks: 0 for low quality, 1 for good but toxic text,
+    2 for good text.  Documents more likely than not to reach grade 1 are kept.
+    """
+    docs = read_source(spark, source_dir, "documents")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    model = fit_grades(docs, read_source(spark, source_dir, "labels").select("doc_id", grade.alias("grade")), grades=3)
+    return with_grades(docs.select("doc_id", "text"), model).select(
+        "doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))
