@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstar.operators.graph import connected_components
+from tagstar.llm.components import component_names
 from tagstar.session import new_run_dir
 
 BITS = 64
@@ -116,7 +116,7 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     marked = spark.read.schema("id long, fingerprint long").parquet(path)
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("smallest"))
     nodes = distinct.select("fingerprint", F.col("fingerprint").alias("node"))
-    groups = connected_components(fingerprint_links(nodes, distance, segments))
+    groups = component_names(fingerprint_links(nodes, distance, segments))
     named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
     least = named.groupBy("component").agg(F.min("smallest").alias("component_id"))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstar.operators.graph import connected_components
+from tagstar.llm.components import component_names
 from tagstar.session import cut_lineage
 
 LEADING = 8
@@ -149,7 +149,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     found = cut_lineage(sides.join(ordered, "interval").groupBy("a", "b").applyInPandas(
         lambda part: _join_intervals(part, threshold, reach), "node long, links long, group long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.where("node != group").select(F.col("node").alias("src"), F.col("group").alias("dst")))
+    groups = component_names(found.where("node != group").select(F.col("node").alias("src"), F.col("group").alias("dst")))
     named = (distinct.join(links, "node", "left").join(groups, "node", "left")
              .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
