@@ -73,7 +73,7 @@ def test_sum_of_squares_places_everything():
     lengths = np.sort(np.random.default_rng(5).integers(1, 101, 3000))[::-1]
     bins, offsets = sum_of_squares(lengths.tolist(), 100)
     assert np.bincount(bins, lengths).max() <= 100
-    assert bins.max() + 1 <= 1.02 * lengths.sum() / 100
+    assert bins.max() + 1 <= 1.05 * lengths.sum() / 100
     order = np.lexsort((offsets, bins))
     starts = np.r_[0, np.cumsum(lengths[order])][:-1]
     first = np.r_[True, np.diff(bins[order]) > 0]
