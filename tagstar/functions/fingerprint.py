@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def field_text(col: Column, dtype: T.DataType) -> Column:
     """Canonical text of one field, null when the field is null."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(col, TIMESTAMP_TEXT)
+    if isinstance(dtype, T.TimestampNTZType):
+        # not date_format, which goes through the session zone and moves times its clock skips
+        text = col.cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(col).cast("string")
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("NA", "")
 
 # Optional sign, ASCII digits, optionally a ".0" fraction (8.0 is 8).
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
 # Date, then T or a space, then a time, optionally a trailing Z.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
 
 
 def clean_text(col: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:

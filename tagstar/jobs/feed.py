@@ -64,10 +64,14 @@ def daily_feed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_source.feed_summary(feed)
 
 
-def upsert_questions_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The question snapshot with every valid extract applied, as a new table version."""
+def upsert_questions_from_feed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The question snapshot with every valid extract applied, as a new table version.
+
+    A later run on the same ``root`` continues there and skips applied
+    extracts; without one, the run starts afresh in a new folder.
+    """
     q, feed = _read(spark, source_dir, "questions", "question_feed")
-    return incremental.apply_feed(spark, q, feed, new_run_dir(spark, "upsert_questions_from_feed"))
+    return incremental.apply_feed(spark, q, feed, root or new_run_dir(spark, "upsert_questions_from_feed"))
 
 
 def detect_question_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,12 +140,15 @@ def append_tag_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def incremental_star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all extracts to the star schema incrementally; rows per model table."""
+def incremental_star_schema_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all extracts to the star schema incrementally; rows per model table.
+
+    A later run on the same ``root`` continues there and skips applied extracts.
+    """
     q, p, feed, archives, registry = _read(spark, source_dir, "questions", "question_tags",
                                            "question_feed", "tag_archives", "tag_registry")
     inputs = incremental.Inputs(q, p, feed, archives, registry)
-    return incremental.incremental_load(spark, inputs, new_run_dir(spark, "incremental_star_schema_load"))
+    return incremental.incremental_load(spark, inputs, root or new_run_dir(spark, "incremental_star_schema_load"))
 
 
 

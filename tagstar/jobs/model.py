@@ -8,10 +8,11 @@ the session's shared checkpoint folder and return what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstar.operators import facts, profile, quality, reports
+from tagstar.operators.keys import dense_keys, position_bucket
 from tagstar.plans import star_schema
 from tagstar.session import new_run_dir
 from tagstar.sources import lake
@@ -192,9 +193,18 @@ def publish_fact_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def first_n_question_tags(spark: SparkSession, source_dir: str, n: int = 1_000_000) -> DataFrame:
-    """The first ``n`` question-tag rows in source-file order (a development cap)."""
+    """The first ``n`` question-tag rows in source-file order (a development cap).
+
+    Buckets of positions are counted first; only those that begin before row
+    ``n`` are read again, and each is numbered in its own task.
+    """
     p = read_source(spark, source_dir, "question_tags")
-    return p.orderBy("src_pos").limit(n).select("src_pos", "id", "tag")
+    bucket = position_bucket(F.col("src_pos"))
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (p.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("size"))
+              .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).where(F.col("before") < n))
+    first = p.join(needed.select("bucket"), bucket == F.col("bucket"), "left_semi")
+    return dense_keys(first, ["src_pos"], bucket, "place").where(F.col("place") < n).select("src_pos", "id", "tag")
 
 
 def hash_collision_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,20 +2,13 @@
 
 * ``distinct_owners_by_month`` uses HyperLogLog++ (``approx_count_distinct``)
   with a 1% relative standard deviation.
-* ``heavy_tags`` finds the heaviest values of a column in one pass with
-  mergeable Misra-Gries summaries: each task folds its rows, an Arrow batch
-  at a time, into at most ``k`` counters; the per-task summaries (``k`` rows
-  each) are summed by Spark.  Every count is underestimated by at most
-  ``n / (k + 1)`` in total, whatever the data (Agarwal et al., "Mergeable
-  Summaries", PODS 2012).
+* ``heavy_tags`` finds the heaviest tags in one pass with the frequent-items
+  sketch of ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,50 +20,13 @@ def distinct_owners_by_month(questions: DataFrame, rsd: float = 0.01) -> DataFra
                  F.approx_count_distinct("owner_user_id", rsd).cast("double").alias("approx_active_owners")))
 
 
-def _fold(summary: dict, counts: pd.Series, k: int) -> dict:
-    """Merge exact batch counts into a Misra-Gries summary of at most ``k`` counters."""
-    for value, c in counts.items():
-        summary[value] = summary.get(value, 0) + int(c)
-    if len(summary) > k:
-        cut = sorted(summary.values(), reverse=True)[k]
-        summary = {v: c - cut for v, c in summary.items() if c > cut}
-    return summary
-
-
-def misra_gries(col: str, k: int):
-    """A ``mapInPandas`` function emitting one task's summary of ``col``.
-
-    Output rows are ``(value, count, rows)``: the surviving counters, plus
-    one row with a null value carrying the task's total row count.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            summary = _fold(summary, pdf[col].dropna().value_counts(), k)
-        out = pd.DataFrame({"value": list(summary.keys()) + [None],
-                            "count": list(summary.values()) + [0],
-                            "rows": [0] * len(summary) + [rows]})
-        yield out.astype({"count": "int64", "rows": "int64"})
-    return summarise
-
-
-def heavy_tags(pairs: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_tags(pairs: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Tags holding at least ``share`` of all rows, with estimated row counts.
 
-    A tag is reported when its estimate reaches ``share - 1/(k+1)`` of the
-    rows, so every tag at or above ``share`` appears, and no tag below
-    ``share - 1/(k+1)`` can.  ``approx_rows`` adds back half the error bound
-    so the estimate is centred.
+    The sketch errs by a few times ``1 / tracked`` of the rows, far less than
+    the 5% of ``share`` by which the cut lies lower, so no such tag is missed.
     """
-    summaries = pairs.select("tag").mapInPandas(misra_gries("tag", k),
-                                                "value string, count long, rows long")
-    # one aggregate over the summaries: counters per value, and the task row
-    # totals under the null value; the total is spread over the merged
-    # counters (at most k per task) by a window
-    merged = (summaries.groupBy("value").agg(F.sum("count").alias("_est"), F.sum("rows").alias("_rows"))
-              .withColumn("_n", F.sum("_rows").over(Window.partitionBy())))
-    err = F.col("_n") / (k + 1)
-    return (merged.where(F.col("value").isNotNull() & (F.col("_est") >= F.col("_n") * share - err))
-            .select(F.col("value").alias("tag"), (F.col("_est") + err / 2).cast("double").alias("approx_rows")))
+    sketch = pairs.agg(F.expr(f"approx_top_k(tag, {int(1.1 / share)}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return (sketch.select("n", F.explode("top").alias("top"))
+            .where(F.col("top.item").isNotNull() & (F.col("top.count") >= 0.95 * share * F.col("n")))
+            .select(F.col("top.item").alias("tag"), F.col("top.count").cast("double").alias("approx_rows")))

@@ -25,7 +25,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ from tagstar.operators.registry import extend_registry, key_lookup, tag_deltas
 from tagstar.sources import archives as archive_source
 from tagstar.sources import feed as feed_source
 from tagstar.sources import lake
-from tagstar.sources.tables import QUESTION_COLUMNS
+from tagstar.sources.tables import QUESTION_COLUMNS, read_if_present
 
 LEDGER_SCHEMA = "version int, kind string, name string, location string"
 
@@ -51,10 +50,8 @@ class Inputs:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    found = read_if_present(spark, f"{root}/ledger", LEDGER_SCHEMA)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if found is None else found
 
 
 def _merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ TEXT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tru
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Every column of a headed CSV as text; no null token is applied yet."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).option("enforceSchema", "false")  # a file with another header is refused
     for k, v in TEXT_OPTIONS.items():
         if v is not None:
             reader = reader.option(k, v)

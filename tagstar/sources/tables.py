@@ -7,6 +7,7 @@ fails at read time instead of deep inside a job.  ``read_source`` reads
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,6 +78,11 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet dataset (file or folder) at ``path``."""
-    return spark.read.parquet(path)
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None where nothing was written yet; other errors are raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

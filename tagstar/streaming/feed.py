@@ -26,14 +26,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstar.operators.history import latest_states, merge_latest
 from tagstar.sources import feed as feed_source
-from tagstar.sources.tables import QUESTION_COLUMNS, QUESTION_FEED
+from tagstar.sources.tables import QUESTION_COLUMNS, QUESTION_FEED, read_if_present
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -> DataFrame:
@@ -43,16 +42,9 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_trigger: int =
             .parquet(f"{landing.rstrip('/')}/*"))
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def valid_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every valid line appended so far, each line once."""
-    df = _read(spark, f"{root}/valid_lines")
+    df = read_if_present(spark, f"{root}/valid_lines")
     if df is None:
         return spark.createDataFrame([], "batch_file string, line_no long, batch_date date, received_ts timestamp_ntz, "
                                          "id long, creation_ts timestamp_ntz, closed_ts timestamp_ntz, "
@@ -106,7 +98,7 @@ def start_feed_ingest(spark: SparkSession, landing: str, questions: DataFrame, r
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """The latest running counts per batch date."""
-    counts = _read(spark, f"{root}/batch_counts")
+    counts = read_if_present(spark, f"{root}/batch_counts")
     if counts is None:
         return spark.createDataFrame([], "batch_date date, valid_lines long, distinct_ids long, new_ids long")
     w = Window.partitionBy("batch_date").orderBy(F.col("epoch").desc())
@@ -116,7 +108,7 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Invalid lines routed so far, each line once."""
-    q = _read(spark, f"{root}/quarantine")
+    q = read_if_present(spark, f"{root}/quarantine")
     if q is None:
         return spark.createDataFrame([], "batch_file string, line_no long, raw_id string, reason string")
     return q.dropDuplicates(feed_source.LINE_KEY).select("batch_file", "line_no", "raw_id", "reason")

@@ -1,12 +1,21 @@
-"""Headed CSV question and pair files, and ordered dimensions."""
+"""Headed CSV files, archive decoding, strict parsing and ordered dimensions."""
 
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from tagstar.functions.fingerprint import row_text
+from tagstar.functions.parse import parse_integer
+from tagstar.jobs.feed import upsert_questions_from_feed
 from tagstar.operators import facts
-from tagstar.sources import csv_text
-from tagstar.sources.tables import read_source
+from tagstar.sources import archives, csv_text
+from tagstar.sources.csv_text import read_csv_text
+from tagstar.sources.tables import TAG_ARCHIVES, read_source
 
 
 def test_questions_csv_per_column_null_tokens_and_quoting(spark, tmp_path):
@@ -33,3 +42,51 @@ def test_tag_csv_keeps_null_text_and_quoted_fields(spark, tmp_path):
 def test_dim_date_comes_back_in_date_order(spark, sf001):
     dates = [r["date"] for r in facts.dim_date(read_source(spark, sf001, "questions")).collect()]
     assert dates == sorted(dates)
+
+
+def test_archive_keeps_all_but_the_broken_record(spark):
+    # a made-up archive: blank line before the header, a very long tag, one
+    # badly quoted record, a lone CR inside a field, a quote that never closes
+    long_tag = "t" * 200_000
+    body = f'\nID,Tag\n1,{long_tag}\n2,"b"c\n3,a\rb\r\n4,"open\n5,last\n'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("tags.csv", body)
+    now = dt.datetime(2021, 1, 2)
+    rows = [("a.zip", now.date(), now, 1, buf.getvalue())]
+    good, bad, broken = archives.ingest(spark.createDataFrame(rows, TAG_ARCHIVES))
+    assert sorted((r.record_no, r.question_id, r.tag) for r in good.collect()) == [
+        (1, 1, long_tag), (3, 3, "a\rb"), (5, 5, "last")]
+    assert sorted((r.record_no, r.raw) for r in bad.collect()) == [(2, '2,"b"c'), (4, '4,"open')]
+    assert broken.count() == 0
+
+
+def test_hash_does_not_depend_on_the_session_zone(spark):
+    hour = spark.sql("select timestamp_ntz'2020-03-08 02:30:00' a union all select timestamp_ntz'2020-03-08 03:30:00.5'")
+    before, found = spark.conf.get("spark.sql.session.timeZone"), set()
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.add(tuple(r[0] for r in hour.select(row_text(hour, ["a"])).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == {("26:2020-03-08 02:30:00.000000", "26:2020-03-08 03:30:00.500000")}
+
+
+def test_line_break_after_a_number_is_malformed(spark):
+    value, ok = parse_integer(F.col("t"))
+    rows = spark.createDataFrame([("8",), ("8\n",)], "t string").select(value, ok).collect()
+    assert [tuple(r) for r in rows] == [(8, True), (None, False)]
+
+
+def test_csv_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "tags.csv").write_text("Tag,ID\nred,1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_text(spark, str(tmp_path), ["ID", "Tag"]).collect()
+
+
+def test_upsert_continues_on_its_root(spark, sf001, tmp_path):
+    first = sorted(upsert_questions_from_feed(spark, sf001, str(tmp_path)).collect(), key=lambda r: r.id)
+    applied = spark.read.parquet(f"{tmp_path}/ledger").where("kind != 'table'").count()
+    assert sorted(upsert_questions_from_feed(spark, sf001, str(tmp_path)).collect(), key=lambda r: r.id) == first
+    assert spark.read.parquet(f"{tmp_path}/ledger").where("kind != 'table'").count() == applied
