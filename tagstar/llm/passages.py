@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from tagstar.session import cut_lineage
 
-SENTENCE_END = r"(?<=[.!?\n])(?=\s)|(?<=\n)"
+# up to a closing mark with white space behind it, or a line break; trailing white space belongs to the sentence
+SENTENCE = r"(?s).+?(?:[.!?]\s+|\n\s*|\z)"
 
 
 def sentences(text: Column) -> Column:
     """The sentences of ``text``, white space included: joined again they give the text."""
-    return F.split(F.coalesce(text, F.lit("")), SENTENCE_END)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 3,
-                   min_words: int = 12) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 2,
+                   min_words: int = 10) -> DataFrame:
     """Cut sentences that lie in a repeated run of ``span`` sentences, except where it stands first.
 
     One row per input row: ``doc_id``, ``text`` without the repeats,

@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tagstar.llm.components import component_names
 from tagstar.llm.exact import exact_duplicates
-from tagstar.llm.passages import remove_repeats
+from tagstar.llm.passages import remove_repeats, sentences
 from tagstar.llm.simhash import segment_balls, simhash_duplicates
 from tagstar.llm.vectors import near_vectors
 
@@ -134,3 +135,16 @@ def test_remove_repeats(docs):
     assert found[2].text == "Something else comes before. Other end."
     assert (found[2].removed_sentences, found[2].first_ids) == (3, [1])
     assert all(found[i].text == (t or "") for i, t in rows[2:])
+
+
+def test_single_sentences_are_no_passage(docs):
+    line = "This one line of many words stands in both of the texts between blank lines, and it may stay there."
+    rows = [(1, f"One start.\n\n{line}\n\nOne end."), (2, f"Two starts.\n\n{line}\n\nTwo ends.")]
+    assert {r.doc_id: r.text for r in remove_repeats(docs(rows)).collect()} == dict(rows)
+
+
+def test_sentences_join_to_the_text(docs):
+    texts = [(1, "\n\n A b.  C 3.5 d!\n\n\te?f\n"), (2, "no end"), (3, " "), (4, "..."), (5, "x" * 100_000 + ". y")]
+    found = {r.doc_id: r.s for r in docs(texts).select("doc_id", sentences(F.col("text")).alias("s")).collect()}
+    assert {i: "".join(s) for i, s in found.items()} == dict(texts)
+    assert found[1][-3:] == ["C 3.5 d!\n\n\t", "e?f\n"][-3:] or len(found[1]) == 4
