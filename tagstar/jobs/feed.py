@@ -1,13 +1,13 @@
 """Jobs over the daily change extracts: validation, merging, history, registry, incremental load.
 
 Each job takes a SparkSession and the folder holding the source tables and
-returns a DataFrame.  Jobs that keep state or write tables do so in a new
-run folder under the session's shared checkpoint folder.
+returns a DataFrame.  Jobs that keep state or write tables do so under
+``root``, where a later run continues, or else in a new run folder under the
+session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from tagstar.session import new_run_dir
 from tagstar.sources import archives as archive_source
 from tagstar.sources import feed as feed_source
 from tagstar.sources import lake
-from tagstar.sources.tables import read_source
+from tagstar.sources.tables import read_if_present, read_source
 
 DEFAULT_AS_OF = "2021-01-14"
 
@@ -86,28 +86,35 @@ def question_state_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFA
     return history.state_as_of(q, _valid_feed(spark, source_dir, "question_state_as_of"), as_of)
 
 
-def scd2_question_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every distinct version of each question with validity dates, written as a history table."""
+def scd2_question_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every distinct version of each question with validity dates.
+
+    The history table at ``root`` holds states and only grows; version numbers
+    and end dates are worked out on reading, so late batches fall into place.
+    """
     (q,) = _read(spark, source_dir, "questions")
     valid = _valid_feed(spark, source_dir, "scd2_question_history")
-    hist = history.question_history(q, valid)
-    path = f"{new_run_dir(spark, 'scd2_question_history')}/question_history"
-    try:
-        existing = spark.read.parquet(path)
-        fresh = history.new_versions(existing, hist)
-    except AnalysisException:
-        fresh = hist
-    lake.write_table(fresh, path, mode="append")
-    return spark.read.parquet(path)
-
-
-def extend_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Date dimension rows for dates that appear only in the merged snapshot."""
+    states = history.question_states(q, valid)
+    path = f"{root or new_run_dir(spark, 'scd2_question_history')}/question_history"
+    stored = read_if_present(spark, path)
+    lake.write_table(states if stored is None else history.new_states(stored, states), path, mode="append")
+    return history.state_versions(spark.read.parquet(path))
+
+
+def extend_dim_date(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Date dimension rows for dates that appear only in the merged snapshot.
+
+    They are appended to the table ``dim_date`` at ``root``, each date once.
+    """
     (q,) = _read(spark, source_dir, "questions")
     merged = history.upsert(q, _valid_feed(spark, source_dir, "extend_dim_date"))
     roles = list(facts.TIMESTAMP_ROLES.values())
     fresh = observed_dates(merged, roles).join(observed_dates(q, roles), "date", "left_anti")
-    return with_date_parts(fresh)
+    root = root or new_run_dir(spark, "extend_dim_date")
+    rows = lake.stage(with_date_parts(fresh), f"{new_run_dir(spark, 'new_dates')}/rows")
+    stored = read_if_present(spark, f"{root}/dim_date")
+    lake.write_table(rows if stored is None else rows.join(stored, "date", "left_anti"), f"{root}/dim_date", mode="append")
+    return rows
 
 
 def ingest_tag_archives(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,18 +131,25 @@ def extend_tag_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.stage(extended, f"{root}/tag_registry")
 
 
-def append_tag_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bridge rows of the archive records keyed by the extended registry, appended once per archive."""
+def append_tag_deltas(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Bridge rows of the archive records keyed by the extended registry, appended once per archive.
+
+    ``root`` holds the bridge ``fact_question_tag`` and ``new_tags``, the tags
+    registered by earlier runs, which keep their ids.  New tags are written
+    first, so a run stopped in between is completed by the next one.
+    """
     registry, pairs = _read(spark, source_dir, "tag_registry", "question_tags")
-    root, records = _archive_records(spark, source_dir, "append_tag_deltas")
-    extended = lake.stage(extend_registry(registry, pairs, records), f"{root}/tag_registry")
-    deltas = tag_deltas(records, extended)
-    target = f"{root}/fact_question_tag_deltas"
-    try:
-        done = spark.read.parquet(target).select("path").distinct()
-        deltas = deltas.join(done, "path", "left_anti")
-    except AnalysisException:
-        pass
+    work, records = _archive_records(spark, source_dir, "append_tag_deltas")
+    root = root or work
+    registered = read_if_present(spark, f"{root}/new_tags")
+    if registered is not None:
+        registry = registry.select("tag_id", "tag").unionByName(registered)
+    extended = lake.stage(extend_registry(registry, pairs, records), f"{work}/tag_registry")
+    lake.write_table(extended.where("is_new").select("tag_id", "tag"), f"{root}/new_tags", mode="append")
+    deltas, target = tag_deltas(records, extended), f"{root}/fact_question_tag"
+    stored = read_if_present(spark, target)
+    if stored is not None:
+        deltas = deltas.join(stored.select("path").distinct(), "path", "left_anti")
     lake.write_table(deltas, target, mode="append")
     return spark.read.parquet(target)
 

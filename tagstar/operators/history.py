@@ -64,23 +64,43 @@ def detect_changes(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
     return j.select("id", change.alias("change"), "old_hash", "new_hash")
 
 
-def question_history(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every distinct consecutive version of each question, with validity dates.
+def question_states(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
+    """The states a history is made of: snapshot rows, then per id and batch date the row with the highest line.
 
-    States per id: the snapshot row, then per batch date the valid row with
-    the highest line number.  A state equal (by hash) to the one before it
-    is dropped; comparing with the immediate predecessor is enough, since
-    any dropped predecessor equals the last kept state.  Windows are
-    partitioned by id, so each task holds only a few states per question.
+    ``valid_from`` and ``line_no`` are null for snapshot rows.
     """
     per_day = (valid.groupBy("id", "batch_date")
                .agg(F.max(F.struct("line_no", *STATE_VALUES)).alias("_s"))
-               .select("id", F.col("batch_date").alias("valid_from"), *[f"_s.{c}" for c in STATE_VALUES]))
-    snap = snapshot.select("id", F.lit(None).cast("date").alias("valid_from"), *STATE_VALUES)
+               .select("id", F.col("batch_date").alias("valid_from"), "_s.*"))
+    snap = snapshot.select("id", F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("long").alias("line_no"),
+                           *STATE_VALUES)
     states = snap.unionByName(per_day)
-    states = states.withColumn("hash_key", row_hash(states, QUESTION_COLUMNS))
+    return states.withColumn("hash_key", row_hash(states, QUESTION_COLUMNS))
+
+
+def new_states(stored: DataFrame, states: DataFrame) -> DataFrame:
+    """Rows of ``states`` not in ``stored``; a stored snapshot state of an id is never replaced."""
+    known = stored.select(F.col("id").alias("_id"), F.col("valid_from").alias("_from"), F.col("line_no").alias("_line"),
+                          F.col("hash_key").alias("_hash"))
+    same = (F.col("valid_from").eqNullSafe(F.col("_from"))
+            & (F.col("_from").isNull() | (F.col("line_no") == F.col("_line")) & (F.col("hash_key") == F.col("_hash"))))
+    return states.join(known, (F.col("id") == F.col("_id")) & same, "left_anti")
+
+
+def state_versions(states: DataFrame) -> DataFrame:
+    """Every distinct consecutive version of each question, with validity dates.
+
+    Of several states of one id and date the highest line wins, so states may
+    be stored run by run, late batches included.  A state equal (by hash) to
+    the one before it is dropped; comparing with the immediate predecessor is
+    enough, since any dropped predecessor equals the last kept state.  Windows
+    are partitioned by id, so each task holds only a few states per question.
+    """
+    values = ["line_no", *STATE_VALUES, "hash_key"]
+    daily = (states.groupBy("id", "valid_from").agg(F.max(F.struct(*values)).alias("_s"))
+             .select("id", "valid_from", "_s.*"))
     order = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
-    kept = (states.withColumn("_prev", F.lag("hash_key").over(order))
+    kept = (daily.withColumn("_prev", F.lag("hash_key").over(order))
             .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_key"))))
     versions = (kept.withColumn("version", F.row_number().over(order).cast("int"))
                 .withColumn("valid_to", F.lead("valid_from").over(order)))
@@ -88,6 +108,6 @@ def question_history(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
                            F.col("valid_to").isNull().alias("is_current"), "hash_key")
 
 
-def new_versions(existing: DataFrame, history: DataFrame) -> DataFrame:
-    """Rows of ``history`` not yet in ``existing`` (by id, version and hash)."""
-    return history.join(existing.select("id", "version", "hash_key"), ["id", "version", "hash_key"], "left_anti")
+def question_history(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
+    """The versions of each question over the snapshot and all its valid extract rows."""
+    return state_versions(question_states(snapshot, valid))

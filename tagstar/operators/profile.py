@@ -90,7 +90,10 @@ def format_profile(prof: DataFrame) -> DataFrame:
 
 def approx_quartiles(tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
                      accuracy: int = 1000) -> DataFrame:
-    """Exact counts and sketch quartiles per (table, column), one aggregate per stack."""
+    """Exact counts and sketch quartiles per (table, column), one aggregate per stack.
+
+    A column without values has count 0 and null quartiles.
+    """
     parts = [stack_columns(name, df, cols) for name, (df, cols) in tables.items()]
     stacked = parts[0]
     for p in parts[1:]:
@@ -99,5 +102,8 @@ def approx_quartiles(tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
     agg = stacked.groupBy(*keys).agg(
         F.count("value").alias("count"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
-    return agg.select(*keys, "count", *[F.col("_q")[i].cast("double").alias(n)
+    spark = stacked.sparkSession
+    listed = spark.createDataFrame([(name, c) for name, (_, cols) in tables.items() for c in cols],
+                                   "table_name string, column_name string")
+    return listed.join(agg, keys, "left").select(*keys, F.coalesce("count", F.lit(0)).alias("count"), *[F.col("_q")[i].cast("double").alias(n)
                                         for i, n in enumerate(["p25", "p50", "p75"])])
