@@ -99,6 +99,26 @@ def questions_without_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     return tags.questions_without_tags(_q(spark, source_dir), _p(spark, source_dir))
 
 
+def owner_closure_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per owner and creation year: questions, closures and closure share."""
+    return reports.closure_rate_by_year(_q(spark, source_dir))
+
+
+def open_questions_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The moderation backlog: questions open at the end of each day."""
+    return reports.open_by_day(_q(spark, source_dir))
+
+
+def owner_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many owners ask again in each month after that of their first question."""
+    return reports.retention_by_cohort(_q(spark, source_dir))
+
+
+def tag_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tag: first, last and busiest month of use."""
+    return tags.tag_lifecycle(_q(spark, source_dir), _p(spark, source_dir))
+
+
 def tag_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct questions per tag and creation month."""
     return tags.tag_monthly_trend(_q(spark, source_dir), _p(spark, source_dir))
@@ -302,6 +322,46 @@ qt AS (SELECT DISTINCT p.id, p.tag FROM question_tags p JOIN questions q ON p.id
        WHERE p.tag IS NOT NULL)
 """
 
+TAG_LIFECYCLE_SQL = f"""
+WITH {_TAG_SET},
+m AS (SELECT qt.tag, CAST(date_trunc('month', q.creation_ts) AS DATE) AS month, COUNT(*) AS n
+      FROM qt JOIN questions q ON qt.id = q.id WHERE q.creation_ts IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY n DESC, month) AS place FROM m)
+SELECT tag, MIN(month) AS first_month, MAX(month) AS last_month, MAX(month) FILTER (WHERE place = 1) AS peak_month,
+  MAX(n) AS peak_questions
+FROM r GROUP BY tag
+"""
+
+OWNER_CLOSURE_RATE_BY_YEAR_SQL = """
+SELECT owner_user_id, CAST(year(creation_ts) AS INTEGER) AS year, COUNT(*) AS question_count,
+  COUNT(closed_ts) AS closed_count, COUNT(closed_ts) / COUNT(*) AS closed_share
+FROM questions WHERE owner_user_id IS NOT NULL GROUP BY ALL
+"""
+
+OPEN_QUESTIONS_BY_DAY_SQL = """
+WITH q AS (SELECT CAST(creation_ts AS DATE) AS c, CAST(closed_ts AS DATE) AS x, CAST(deletion_ts AS DATE) AS d FROM questions),
+days AS (SELECT c AS date FROM q UNION SELECT x FROM q UNION SELECT d FROM q),
+created AS (SELECT c AS date, COUNT(*) AS n FROM q GROUP BY c),
+closed AS (SELECT x AS date, COUNT(*) AS n FROM q GROUP BY x),
+deleted AS (SELECT d AS date, COUNT(*) AS n FROM q GROUP BY d),
+spells AS (SELECT c, LEAST(x, d) AS e, COUNT(*) AS n FROM q WHERE c IS NOT NULL GROUP BY ALL)
+SELECT date, COALESCE(created.n, 0) AS created_count, COALESCE(closed.n, 0) AS closed_count,
+  COALESCE(deleted.n, 0) AS deleted_count,
+  CAST((SELECT COALESCE(SUM(n), 0) FROM spells WHERE c <= date AND (e IS NULL OR e > date)) AS BIGINT) AS open_count
+FROM days LEFT JOIN created USING (date) LEFT JOIN closed USING (date) LEFT JOIN deleted USING (date)
+WHERE date IS NOT NULL
+"""
+
+OWNER_RETENTION_BY_COHORT_SQL = """
+WITH q AS (SELECT DISTINCT owner_user_id AS o, CAST(date_trunc('month', creation_ts) AS DATE) AS m
+           FROM questions WHERE owner_user_id IS NOT NULL AND creation_ts IS NOT NULL),
+f AS (SELECT o, MIN(m) AS cohort_month FROM q GROUP BY o),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_later, cohort_size,
+  COUNT(*) AS active_owners, COUNT(*) / cohort_size AS retained_share
+FROM q JOIN f USING (o) JOIN s USING (cohort_month) GROUP BY cohort_month, m, cohort_size
+"""
+
 TAG_MONTHLY_TREND_SQL = f"""
 WITH {_TAG_SET}
 SELECT qt.tag, CAST(year(q.creation_ts) AS INTEGER) AS year, CAST(month(q.creation_ts) AS INTEGER) AS month,

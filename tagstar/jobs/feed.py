@@ -64,6 +64,12 @@ def daily_feed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_source.feed_summary(feed)
 
 
+def feed_latency_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file: how many hours after its day the lines arrived."""
+    (feed,) = _read(spark, source_dir, "question_feed")
+    return feed_source.arrival_delays(feed)
+
+
 def upsert_questions_from_feed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The question snapshot with every valid extract applied, as a new table version.
 
@@ -214,6 +220,14 @@ SELECT batch_file, line_no, batch_date, received_ts, id, creation_ts, closed_ts,
 FROM checked WHERE valid
 """
 
+FEED_LATENCY_BY_FILE_SQL = """
+WITH d AS (SELECT DISTINCT ON (batch_file, line_no) batch_file,
+             (epoch_us(received_ts) - epoch_us(CAST(batch_date + INTERVAL 1 DAY AS TIMESTAMP))) / 3.6e9 AS hours
+           FROM question_feed)
+SELECT batch_file, COUNT(*) AS line_count, MIN(hours) AS min_hours, MEDIAN(hours) AS median_hours, MAX(hours) AS max_hours
+FROM d GROUP BY batch_file
+"""
+
 DAILY_FEED_SUMMARY_SQL = f"""
 WITH {_CHECKED_FEED},
 raw AS (SELECT batch_file, COUNT(*) AS delivered_rows, MAX(received_ts) AS latest, MIN(batch_date) AS batch_date

@@ -7,10 +7,10 @@ hot group costs one row per task before the shuffle.  Dimension joins are to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstar.functions.calendar import question_status
+from tagstar.functions.calendar import date_of, question_status
 from tagstar.operators.facts import DATE_ROLES, TIMESTAMP_ROLES
 
 
@@ -129,3 +129,48 @@ def validate_questions(questions: DataFrame) -> DataFrame:
     ]
     broken = questions.select("id", F.explode(F.array(*rules)).alias("rule"))
     return broken.where(F.col("rule").isNotNull())
+
+
+def closure_rate_by_year(questions: DataFrame) -> DataFrame:
+    """Per non-null owner and creation year: questions, closures and the share closed."""
+    return (questions.where(F.col("owner_user_id").isNotNull())
+            .groupBy("owner_user_id", F.year("creation_ts").alias("year"))
+            .agg(F.count(F.lit(1)).alias("question_count"), F.count("closed_ts").alias("closed_count"))
+            .withColumn("closed_share", F.col("closed_count") / F.col("question_count")))
+
+
+def open_by_day(questions: DataFrame) -> DataFrame:
+    """Per date seen in any timestamp: questions created, closed, deleted, and open at its end.
+
+    Each question adds one on its creation date and takes it back on the date
+    it was first closed or deleted, if that is later, else at once.  The
+    running total goes over one row per calendar date.
+    """
+    created, closed, deleted = (date_of(F.col(c)) for c in ("creation_ts", "closed_ts", "deletion_ts"))
+    ended = F.when(created.isNotNull(), F.greatest(created, F.least(closed, deleted)))
+    ended = F.when(closed.isNotNull() | deleted.isNotNull(), ended)
+    kinds = {"created": created, "closed": closed, "deleted": deleted, "ended": ended}
+    events = questions.select(F.inline(F.array(*[F.struct(d.alias("date"), F.lit(k).alias("kind")) for k, d in kinds.items()])))
+    count = lambda kind: F.count(F.when(F.col("kind") == kind, 1))
+    daily = events.where("date is not null").groupBy("date").agg(*[count(k).alias(f"{k}_count") for k in kinds])
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("date", "created_count", "closed_count", "deleted_count",
+                        F.sum(F.col("created_count") - F.col("ended_count")).over(so_far).alias("open_count"))
+
+
+def retention_by_cohort(questions: DataFrame) -> DataFrame:
+    """Per month of an owner's first question and later month: how many of these owners ask again.
+
+    Owners are reduced to one row per month before anything is ranked, so a
+    busy owner weighs no more than the months covered.
+    """
+    active = (questions.where("owner_user_id is not null and creation_ts is not null")
+              .select("owner_user_id", F.trunc(date_of(F.col("creation_ts")), "month").alias("month")).distinct())
+    cohort = F.min("month").over(Window.partitionBy("owner_user_id"))
+    later = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = (active.withColumn("cohort_month", cohort).groupBy("cohort_month", later.cast("int").alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active_owners")))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_owners"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "cohort_size", "active_owners",
+        (F.col("active_owners") / F.col("cohort_size")).alias("retained_share"))

@@ -38,6 +38,16 @@ def tag_monthly_trend(questions: DataFrame, pairs: DataFrame) -> DataFrame:
             .groupBy("tag", "year", "month").agg(F.count(F.lit(1)).alias("question_count")))
 
 
+def tag_lifecycle(questions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per tag: first and last month of use, and the (earliest) month with the most questions."""
+    monthly = tag_monthly_trend(questions, pairs).withColumn("_month", F.make_date("year", "month", F.lit(1)))
+    peak = F.min(F.struct((-F.col("question_count")).alias("n"), F.col("_month").alias("month")))
+    return (monthly.groupBy("tag").agg(F.min("_month").alias("first_month"), F.max("_month").alias("last_month"),
+                                       peak.alias("_peak"))
+            .select("tag", "first_month", "last_month", F.col("_peak.month").alias("peak_month"),
+                    (-F.col("_peak.n")).alias("peak_questions")))
+
+
 def tag_cooccurrence(questions: DataFrame, pairs: DataFrame) -> DataFrame:
     """Distinct questions carrying each unordered pair of distinct tags, ``tag_a < tag_b``.
 

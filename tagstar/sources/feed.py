@@ -107,3 +107,15 @@ def feed_summary(feed: DataFrame) -> DataFrame:
     return per_file.select("batch_file", "batch_date", "delivered_rows", "distinct_lines", "valid_lines",
                            (F.col("distinct_lines") - F.col("valid_lines")).alias("invalid_lines"),
                            lateness.cast("double").alias("lateness_hours"))
+
+
+def arrival_delays(feed: DataFrame) -> DataFrame:
+    """Per extract file: lines, and the smallest, median and largest hours from the day's end to their arrival.
+
+    ``median`` keeps one counter per distinct arrival time of a file, not one per line.
+    """
+    lines = feed.dropDuplicates(["batch_file", "line_no"])
+    delay = hours_between(F.col("received_ts"), F.date_add("batch_date", 1).cast("timestamp_ntz"))
+    return lines.groupBy("batch_file").agg(
+        F.count(F.lit(1)).alias("line_count"), F.min(delay).alias("min_hours"),
+        F.median(delay).alias("median_hours"), F.max(delay).alias("max_hours"))

@@ -51,6 +51,11 @@ CASES = [
     (model.publish_fact_by_year, model.FACT_BY_YEAR_COUNTS_SQL),
     (model.hash_collision_check, model.HASH_COLLISIONS_SQL),
     (feed.scd2_question_history, feed.SCD2_QUESTION_HISTORY_SQL),
+    (analytics.tag_lifecycle, analytics.TAG_LIFECYCLE_SQL),
+    (analytics.owner_closure_rate_by_year, analytics.OWNER_CLOSURE_RATE_BY_YEAR_SQL),
+    (analytics.open_questions_by_day, analytics.OPEN_QUESTIONS_BY_DAY_SQL),
+    (analytics.owner_retention_by_cohort, analytics.OWNER_RETENTION_BY_COHORT_SQL),
+    (feed.feed_latency_by_file, feed.FEED_LATENCY_BY_FILE_SQL),
     (analytics.tag_spelling_variants, analytics.TAG_SPELLING_VARIANTS_SQL),
 ]
 
