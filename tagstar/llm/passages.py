@@ -1,8 +1,8 @@
 """Removal of repeated passages by sliding sentence spans.
 
 Every run of several consecutive sentences is hashed.  The first place of
-each hash in the whole corpus is found by a grouped minimum, and sentences
-covered by any later occurrence are cut from their document.
+each hash in the whole corpus is found by a grouped minimum.  Overlapping
+later occurrences are joined into passages, which are cut from their document.
 """
 
 from __future__ import annotations
@@ -15,40 +15,59 @@ from tagstar.session import cut_lineage
 # up to a closing mark with white space behind it, or a line break; trailing white space belongs to the sentence
 SENTENCE = r"(?s).+?(?:[.!?]\s+|\n\s*|\z)"
 
+# scripts without spaces between words: each character counts as one
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]|" \
+       r"[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
+
 
 def sentences(text: Column) -> Column:
     """The sentences of ``text``, white space included: joined again they give the text."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
 
 
+def _passages(runs: Column) -> Column:
+    """The stretches of sorted ``runs`` that overlap their neighbours, as arrays of runs."""
+    near = lambda i, j: F.get(runs, j)["at"] - F.get(runs, i)["at"] <= 1
+    places = F.sequence(F.lit(0), F.size(runs) - 1)
+    begins = F.filter(places, lambda i: (i == 0) | ~near(i - 1, i))
+    ends = F.filter(places, lambda i: (i == F.size(runs) - 1) | ~near(i, i + 1))
+    return F.zip_with(begins, ends, lambda b, e: F.slice(runs, b + 1, e - b + 1))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 2,
                    min_words: int = 10) -> DataFrame:
-    """Cut sentences that lie in a repeated run of ``span`` sentences, except where it stands first.
+    """Cut passages made of repeated runs of ``span`` sentences, except where a run stands first.
 
     One row per input row: ``doc_id``, ``text`` without the repeats,
     ``removed_sentences`` and ``first_ids``, the documents where the removed
-    runs stand first.  "First" is by id, then by position.  Runs of fewer than
-    ``min_words`` words are too common to count.  Sentences are compared
-    lower-cased and trimmed.  Null texts come back as empty, short texts have
-    no run and stay whole, and rows that repeat an id are treated as one
-    document.  Other columns are ignored.
+    runs stand first.  "First" is by id, then by position.  Runs count whatever
+    their length; a whole repeated passage of fewer than ``min_words`` words is
+    too common to cut.  Sentences are compared lower-cased and trimmed.  Null
+    texts come back as empty, short texts have no run and stay whole, and rows
+    that repeat an id are treated as one document.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     plain = F.transform(sentences(F.col("text")), lambda s: F.btrim(F.lower(s), F.lit(" \t\r\n")))
     runs = F.transform(F.sequence(F.lit(0), F.size("plain") - span), lambda i: F.concat_ws(" ", F.slice("plain", i + 1, span)))
-    hashes = F.transform(runs, lambda r: F.when(
-        F.size(F.split(r, " ")) >= min_words, F.struct(F.xxhash64(r).alias("h"), F.xxhash64(F.lit(1), r).alias("g"))))
+    hashes = F.transform(runs, lambda r: F.struct(F.xxhash64(r).alias("h"), F.xxhash64(F.lit(1), r).alias("g")))
     spans = cut_lineage(rows.where("doc_id is not null").withColumn("plain", plain).where(F.size("plain") >= span)
-                        .select("doc_id", F.posexplode(hashes).alias("at", "hash")).where("hash is not null")
+                        .select("doc_id", F.posexplode(hashes).alias("at", "hash"))
                         .select("doc_id", "at", "hash.h", "hash.g"))
     repeated = (spans.groupBy("h", "g").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
     later = (spans.join(repeated, ["h", "g"]).where(F.struct("doc_id", "at") != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set("at").alias("starts"), F.collect_set("first.doc_id").alias("first_ids")))
-    cover = F.array_distinct(F.flatten(F.transform("starts", lambda a: F.sequence(a, a + span - 1))))
-    marked = rows.join(later.select("doc_id", cover.alias("cut"), F.array_sort("first_ids").alias("first_ids")),
-                       "doc_id", "left")
-    kept = F.filter(sentences(F.col("text")), lambda s, i: ~F.array_contains("cut", i))
+             .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", F.col("first.doc_id").alias("first")))).alias("runs")))
+    marked = (rows.join(later.select("doc_id", _passages(F.col("runs")).alias("passages")), "doc_id", "left")
+              .withColumn("parts", F.when(F.col("passages").isNotNull(), sentences(F.col("text")))))
+    places = lambda p: F.sequence(p[0]["at"], F.element_at(p, -1)["at"] + span - 1)
+    words = lambda p: F.regexp_count(F.array_join(F.slice("parts", p[0]["at"] + 1, F.size(places(p))), ""), F.lit(WORD))
+    marked = marked.withColumn("passages", F.filter("passages", lambda p: words(p) >= min_words))
+    cut = F.flatten(F.transform("passages", places))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), cut)
+    marked = marked.withColumn("kept", F.when(F.size("passages") > 0, kept))
+    firsts = F.array_sort(F.array_distinct(F.flatten(F.transform("passages", lambda p: p["first"]))))
     return marked.select(
-        "doc_id", F.when(F.col("cut").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "")).alias("text"),
-        F.coalesce(F.size("cut"), F.lit(0)).alias("removed_sentences"), F.coalesce("first_ids", F.array()).alias("first_ids"))
+        "doc_id", F.when(F.col("kept").isNull(), F.coalesce("text", F.lit("")))
+        .otherwise(F.array_join(F.transform("kept", lambda i: F.get("parts", i)), "")).alias("text"),
+        F.coalesce(F.size("parts") - F.size("kept"), F.lit(0)).alias("removed_sentences"),
+        F.coalesce(firsts, F.array()).alias("first_ids"))

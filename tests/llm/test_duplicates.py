@@ -137,6 +137,18 @@ def test_remove_repeats(docs):
     assert all(found[i].text == (t or "") for i, t in rows[2:])
 
 
+def test_passages_of_short_lines_are_cut_whole(docs):
+    lines = "".join(f"Item {i}.\n" for i in range(12))
+    signs = "".join(f"{c}{c}。\n" for c in "春夏秋冬山川")
+    rows = [(1, f"One start.\n{lines}One end."), (2, f"Two starts.\n{lines}Two ends."), (3, f"Yes.\n{signs}"),
+            (4, f"No.\n{signs}Item 3.\nItem 4.\nIndeed.\nItem 6.\nItem 7.\nItem 8.\n")]
+    found = {r.doc_id: r for r in remove_repeats(docs(rows)).collect()}
+    assert (found[2].text, found[2].removed_sentences, found[2].first_ids) == ("Two starts.\nTwo ends.", 12, [1])
+    assert found[4].text == "No.\nItem 3.\nItem 4.\nIndeed.\nItem 6.\nItem 7.\nItem 8.\n"
+    assert (found[4].removed_sentences, found[4].first_ids) == (6, [3])
+    assert [found[i].text for i in (1, 3)] == [rows[0][1], rows[2][1]]
+
+
 def test_single_sentences_are_no_passage(docs):
     line = "This one line of many words stands in both of the texts between blank lines, and it may stay there."
     rows = [(1, f"One start.\n\n{line}\n\nOne end."), (2, f"Two starts.\n\n{line}\n\nTwo ends.")]
