@@ -4,7 +4,8 @@ BPE never merges across the pieces that a tokenizer's split pattern cuts, and
 the supported patterns always cut before a lone space and between a letter or
 digit and a closing mark.  A text is therefore the concatenation of its space-separated
 chunks.  Each chunk new to a worker is encoded once, in bulk, and remembered;
-the result equals encoding the whole text at once.
+the result equals encoding the whole text at once.  Texts that hold one of the
+tokenizer's added tokens, such as an end mark, are encoded whole.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)  # a normalizer may lower the case
         self.known: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
@@ -53,6 +55,13 @@ class Encoder:
         return of_word | {c: word(s) + of_mark[c[len(s):]] for c, s in stems.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if self.added.search(t)}
+        found = self._encode_chunks(["" if i in whole else t for i, t in enumerate(texts)])
+        for i, ids in whole.items():
+            found[i] = np.array(ids, "<u4").tobytes()
+        return found
+
+    def _encode_chunks(self, texts: list[str]) -> list[bytes]:
         cut = [(OTHER_SPACE.split(t) if WHITE_PAIR.search(t) else t.split(" ")) if t else [] for t in texts]
         heads = self._ids([c[0] for c in cut if c]) if any(cut) else []
         for chunks in cut:

@@ -18,7 +18,7 @@ from tagstar.llm.tokens import Encoder
 from tagstar.llm.toxicity import fit_toxicity, with_toxicity
 
 ODD_TEXTS = [None, "", " ", "  a  b ", "Ends here. Next!? \n\n 'tis  it's\t　x", "İ. ΑΣ é. é.", "a​. b",
-             "<|endoftext|> text", "word " * 5000, "日本語 テスト。"]
+             "<|endoftext|> text", "a b <|endoftext|>. c<|startoftext|>d  <|endoftext|>", "word " * 5000, "日本語 テスト。"]
 
 
 @pytest.fixture
@@ -96,18 +96,22 @@ def test_pack_sequences(spark):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_chunked_encoding_equals_whole_encoding(tokenizers_dir, name):
+    from tokenizers import Tokenizer
+
     encoder = Encoder(f"{tokenizers_dir}/{name}")
     texts = [t or "" for t in ODD_TEXTS]
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    whole = Tokenizer.from_file(f"{tokenizers_dir}/{name}").encode_batch(texts, add_special_tokens=False)
     for _ in range(2):
         assert encoder.encode(texts) == [np.array(w.ids, "<u4").tobytes() for w in whole]
 
 
 def test_token_files(docs, spark, tokenizers_dir, tmp_path):
+    from tokenizers import Tokenizer
+
     rows = [(100 - i, t) for i, t in enumerate(ODD_TEXTS * 3)]
     file = f"{tokenizers_dir}/byte_bpe_50k.json"
     write_token_files(docs(rows), f"{tmp_path}/tokens", file, end_id=0)
-    tokenizer = Encoder(file).tokenizer
+    tokenizer = Tokenizer.from_file(file)
     found, start = {r.doc_id: r for r in token_index(spark, f"{tmp_path}/tokens").collect()}, 0
     for i, text in sorted(rows):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
