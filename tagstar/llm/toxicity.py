@@ -1,12 +1,14 @@
-"""Toxicity by compression distance between two zstandard dictionaries.
-
-One dictionary is trained on what is typical of toxic text, one on ordinary
-text.  Each window, a word between its spaces, is compressed with both.  A
-window counts as hostile if the toxic dictionary covers it in one match and
-saves clearly more than the ordinary one; both limits, and the step from a
-document's hostile windows to a probability, are calibrated on labelled
-documents.  Windows are widened by repeating each byte four times, so that a match
-outweighs the bytes its description costs.
+"""Toxicity by words typical of toxic text, looked up by zstandard compression.
+
+Two word lists are taken from labelled documents: words typical of toxic text
+and frequent other words.  Each list, joined, is a raw zstandard dictionary.
+Each window, a word between its spaces, is compressed with both.  A window
+counts as hostile if the toxic dictionary covers it in one match and saves
+clearly more than the ordinary one.  The least saving, and the step from a
+document's hostile windows to a probability, are calibrated on the labelled
+documents.  Inflected, misspelled or rare words, and text that is toxic only as
+a phrase, are not recognised.  Windows are widened by repeating each byte four
+times, so that a match outweighs the bytes its description costs.
 """
 
 from __future__ import annotations
