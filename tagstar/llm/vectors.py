@@ -137,9 +137,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     if distinct.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
 
-    turned = distinct.withColumn("input", array_to_vector("unit"))
-    turned = (PCA(k=LEADING, inputCol="input", outputCol="lead").fit(turned).transform(turned).drop("input")
-              .withColumn("lead", vector_to_array("lead")))
+    if distinct.limit(2).count() == 1:  # one vector has no principal directions
+        turned = distinct.withColumn("lead", F.slice("unit", 1, LEADING))
+    else:
+        turned = distinct.withColumn("input", array_to_vector("unit"))
+        turned = (PCA(k=LEADING, inputCol="input", outputCol="lead").fit(turned).transform(turned).drop("input")
+                  .withColumn("lead", vector_to_array("lead")))
     cells = [F.floor(F.col("lead")[i] / reach) for i in range(LEADING)]
     place = F.monotonically_increasing_id()
     ordered = cut_lineage(turned.repartitionByRange(*cells).sortWithinPartitions(*cells, "node")

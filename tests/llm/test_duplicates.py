@@ -126,6 +126,14 @@ def test_near_vectors(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (links, names[i], names[i] == i)
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_copies_of_one_vector(spark, copies):
+    rows = [(i, [1.0, 2.0]) for i in range(copies)] + [(9, None)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == [
+        *((i, copies - 1, 0, i == 0) for i in range(copies)), (9, 0, 9, True)]
+
+
 def test_remove_repeats(docs):
     passage = "The quick fox runs over the hill. It never looks back at all. Then the long night begins again. "
     rows = [(1, "A first start here. " + passage + "Own end."), (2, "Something else comes before. " + passage + "Other end."),
