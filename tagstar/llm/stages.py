@@ -40,8 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take each source by its weight; a document used twice appears twice."""
-    return mix_sources(docs).select(docs.columns)
+    """Take each source by its weight, shard by shard in shuffled order; a document used twice appears twice."""
+    order = ["shard", "shuffle_key"]
+    return mix_sources(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

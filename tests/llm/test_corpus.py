@@ -13,6 +13,7 @@ from tagstar.llm.mixing import mix_sources, plan_mix, source_targets, split_quot
 from tagstar.llm.packing import pack_sequences, sum_of_squares
 from tagstar.llm.quality import fit_grades, with_grades
 from tagstar.llm.shards import number_slots, shard_records
+from tagstar.llm.stages import mix
 from tagstar.llm.token_files import read_tokens, token_index, write_token_files
 from tagstar.llm.tokens import Encoder
 from tagstar.llm.toxicity import fit_toxicity, with_toxicity
@@ -69,6 +70,12 @@ def test_mix(docs):
     assert plan_mix(docs([])).count() == 0
 
 
+def test_mix_stage_keeps_the_shuffled_order(docs, spark):
+    rows = docs([(i, "w " * (1 + i % 9), f"s{i % 3}") for i in range(600)])
+    ordered = sorted((r.shard, r.shuffle_key, r.doc_id) for r in mix_sources(rows).collect())
+    assert [r.doc_id for r in mix(spark, rows, "").collect()] == [i for *_, i in ordered]
+
+
 def test_sum_of_squares_places_everything():
     lengths = np.sort(np.random.default_rng(5).integers(1, 101, 3000))[::-1]
     bins, offsets = sum_of_squares(lengths.tolist(), 100)
