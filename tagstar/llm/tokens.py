@@ -11,6 +11,8 @@ tokenizer's added tokens, such as an end mark, are encoded whole.
 from __future__ import annotations
 
 import re
+import string
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,21 +23,68 @@ from pyspark.sql import functions as F
 
 WHITE_PAIR = re.compile(r"\s\s")
 OTHER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-CLOSING_MARKS = ".,;:!?"
+CLOSING_MARKS = string.punctuation.replace("'", "")  # an apostrophe may begin a piece of its own
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")  # Latin letters that lower-case one to one and have no other form
 REMEMBERED_CHUNKS = 500_000
 TEXTS_AT_ONCE = 1000
 
 
-class Encoder:
-    """Encodes texts to the bytes of their token ids: four per id, little-endian."""
+def cut_chunks(text: str) -> list[str]:
+    """``text`` cut at every lone space; joined by spaces again the chunks give the text."""
+    return OTHER_SPACE.split(text) if WHITE_PAIR.search(text) else text.split(" ")
 
-    def __init__(self, tokenizer_file: str):
+
+def byte_spelling() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte.
+
+    Printing Latin-1 characters stand for themselves, all other bytes for the
+    characters from 256 on, in order.
+    """
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in own]
+    return {b: b for b in own} | {b: 256 + i for i, b in enumerate(others)}
+
+
+class ChunkMemory:
+    """Remembers the token ids of chunks; a subclass encodes new ones in ``_learn``."""
+
+    def __init__(self):
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
+        """Ids of new ``chunks``, each with the space before it."""
+        raise NotImplementedError
+
+    def encode_chunks(self, cut: list[list[str]]) -> list[bytes]:
+        """The ids of each list of chunks, with a space before every chunk."""
+        new = self._learn(set().union(*cut) - self.known.keys())
+        if len(self.known) < REMEMBERED_CHUNKS:
+            self.known |= new
+            new = self.known
+        else:
+            new = _Either(new, self.known)
+        return [b"".join(map(new.__getitem__, c)) for c in cut]
+
+
+class Encoder(ChunkMemory):
+    """Encodes texts to the bytes of their token ids: four per id, little-endian.
+
+    With ``plain``, strings of added tokens inside a text are ordinary text.
+    """
+
+    def __init__(self, tokenizer_file: str, plain: bool = False):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
+        self.tokenizer.model._resize_cache(0)  # chunks are remembered here; a second memory only costs time
+        added = [] if plain else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)  # a normalizer may lower the case
-        self.known: dict[str, bytes] = {}
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.before = cutter.pre_tokenize_str(" a")[0][0].removesuffix("a")  # how the space before a word is written
+        self.spelling = byte_spelling() | {ord("\n"): "\n"}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, encoded on its own."""
@@ -44,37 +93,35 @@ class Encoder:
         ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))).tolist()
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
+    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of Latin letters, which every split pattern leaves whole: straight from the BPE model."""
+        joined = "\n".join(words)
+        spelled = (joined.lower() if self.lowers else joined).encode().decode("latin-1").translate(self.spelling)
+        merge, before = self.tokenizer.model.tokenize, self.before
+        return {w: array("I", [t.id for t in merge(before + s)]).tobytes() for w, s in zip(words, spelled.split("\n"))}
+
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
-        """Ids of new ``chunks``, each with the space before it."""
         stems = {c: s if (s := c.rstrip(CLOSING_MARKS))[-1:].lower().isalnum() else c for c in chunks}
-        words = [s for s in set(stems.values()) if s not in self.known]
+        new = set(stems.values()) - self.known.keys()
+        words = [s for s in new if LETTERS.fullmatch(s)]
+        others = list(new.difference(words))
         marks = list({c[len(s):] for c, s in stems.items()} - {""})
-        of_word = dict(zip(words, self._ids([" " + w for w in words]))) if words else {}
+        of_word = self._word_ids(words) if words else {}
+        of_word |= dict(zip(others, self._ids([" " + w for w in others]))) if others else {}
         of_mark = {"": b""} | (dict(zip(marks, self._ids(marks))) if marks else {})
         word = lambda s: of_word[s] if s in of_word else self.known[s]
         return of_word | {c: word(s) + of_mark[c[len(s):]] for c, s in stems.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if self.added.search(t)}
-        found = self._encode_chunks(["" if i in whole else t for i, t in enumerate(texts)])
+        cut = [[] if i in whole or not t else cut_chunks(t) for i, t in enumerate(texts)]
+        heads = iter(self._ids([c[0] for c in cut if c]) if any(cut) else [])  # no space before these
+        heads = [next(heads) if c else b"" for c in cut]
+        found = [head + rest for head, rest in zip(heads, self.encode_chunks([c[1:] for c in cut]))]
         for i, ids in whole.items():
             found[i] = np.array(ids, "<u4").tobytes()
         return found
 
-    def _encode_chunks(self, texts: list[str]) -> list[bytes]:
-        cut = [(OTHER_SPACE.split(t) if WHITE_PAIR.search(t) else t.split(" ")) if t else [] for t in texts]
-        heads = self._ids([c[0] for c in cut if c]) if any(cut) else []
-        for chunks in cut:
-            del chunks[:1]
-        new = self._learn(set().union(*cut) - self.known.keys())
-        if len(self.known) < REMEMBERED_CHUNKS:
-            self.known |= new
-            new = self.known
-        else:
-            new = _Either(new, self.known)
-        first = iter(heads)
-        return [next(first) + b"".join(map(new.__getitem__, c)) if t else b"" for t, c in zip(texts, cut)]
-
 
 class _Either(dict):
     """A dictionary that looks into a second one for what it lacks."""

@@ -19,7 +19,8 @@ from tagstar.llm.tokens import Encoder
 from tagstar.llm.toxicity import fit_toxicity, with_toxicity
 
 ODD_TEXTS = [None, "", " ", "  a  b ", "Ends here. Next!? \n\n 'tis  it's\t　x", "İ. ΑΣ é. é.", "a​. b",
-             "<|endoftext|> text", "a b <|endoftext|>. c<|startoftext|>d  <|endoftext|>", "word " * 5000, "日本語 テスト。"]
+             "<|endoftext|> text", "Anth.\nTiea? mail1@example.com&&& (a'b' ''",
+             " ".join(f"a{chr(c)} {chr(c)}{chr(c)}" for c in range(0xC0, 0x250)), "a b <|endoftext|>. c<|startoftext|>d  <|endoftext|>", "word " * 5000, "日本語 テスト。"]
 
 
 @pytest.fixture
@@ -101,13 +102,16 @@ def test_pack_sequences(spark):
     assert pack_sequences(spark.createDataFrame([], "doc_id long, n long"), "n", 10).count() == 0
 
 
+@pytest.mark.parametrize("plain", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_chunked_encoding_equals_whole_encoding(tokenizers_dir, name):
+def test_chunked_encoding_equals_whole_encoding(tokenizers_dir, name, plain):
     from tokenizers import Tokenizer
 
-    encoder = Encoder(f"{tokenizers_dir}/{name}")
+    encoder = Encoder(f"{tokenizers_dir}/{name}", plain)
     texts = [t or "" for t in ODD_TEXTS]
-    whole = Tokenizer.from_file(f"{tokenizers_dir}/{name}").encode_batch(texts, add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(f"{tokenizers_dir}/{name}")
+    tokenizer.encode_special_tokens = plain
+    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
     for _ in range(2):
         assert encoder.encode(texts) == [np.array(w.ids, "<u4").tobytes() for w in whole]
 
