@@ -1,8 +1,8 @@
 """Ready-made corpus jobs: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
 ``source_dir`` holds ``documents.parquet`` (``doc_id, text, lang, source, n_chars``),
-``embeddings.parquet`` (``vec_id, embedding``) and ``labels.parquet``
-(``doc_id, quality, toxic``).  The folder of tokenizer files comes from the
+``embeddings.parquet`` (``vec_id, embedding``), ``labels.parquet``
+(``doc_id, quality, toxic``) and ``benchmark.parquet`` (``item_id, text``).  The folder of tokenizer files comes from the
 environment variable ``TOKENIZER_DIR``.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstar.llm.exact import exact_duplicates
+from tagstar.llm.leaks import find_leaks
 from tagstar.llm.mixing import plan_mix
 from tagstar.llm.packing import pack_sequences
 from tagstar.llm.passages import remove_repeats
@@ -123,3 +124,12 @@ def quality(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_grades(docs, read_source(spark, source_dir, "labels").select("doc_id", grade.alias("grade")), grades=3)
     return with_grades(docs.select("doc_id", "text"), model).select(
         "doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, how many of their words, and of which items."""
+    found = find_leaks(read_source(spark, source_dir, "documents").select("doc_id", "text"),
+                       read_source(spark, source_dir, "benchmark"))
+    hit = F.aggregate("leaks", F.lit(0).cast("long"), lambda n, leak: n + leak["end_word"] - leak["first_word"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
