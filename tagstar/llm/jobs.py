@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstar.llm.alignment import align_tokenizers
 from tagstar.llm.exact import exact_duplicates
 from tagstar.llm.leaks import find_leaks
 from tagstar.llm.mixing import plan_mix
@@ -133,3 +134,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     hit = F.aggregate("leaks", F.lit(0).cast("long"), lambda n, leak: n + leak["end_word"] - leak["first_word"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    return align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -101,12 +101,13 @@ class Encoder(ChunkMemory):
         return {w: array("I", [t.id for t in merge(before + s)]).tobytes() for w, s in zip(words, spelled.split("\n"))}
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
-        stems = {c: s if (s := c.rstrip(CLOSING_MARKS))[-1:].lower().isalnum() else c for c in chunks}
-        new = set(stems.values()) - self.known.keys()
-        words = [s for s in new if LETTERS.fullmatch(s)]
-        others = list(new.difference(words))
+        words = set(filter(LETTERS.fullmatch, chunks))
+        stems = {c: s if (s := c.rstrip(CLOSING_MARKS))[-1:].lower().isalnum() else c for c in chunks - words}
+        new = set(stems.values()) - self.known.keys() - words
+        words.update(filter(LETTERS.fullmatch, new))
+        others = list(new - words)
         marks = list({c[len(s):] for c, s in stems.items()} - {""})
-        of_word = self._word_ids(words) if words else {}
+        of_word = self._word_ids(list(words)) if words else {}
         of_word |= dict(zip(others, self._ids([" " + w for w in others]))) if others else {}
         of_mark = {"": b""} | (dict(zip(marks, self._ids(marks))) if marks else {})
         word = lambda s: of_word[s] if s in of_word else self.known[s]
