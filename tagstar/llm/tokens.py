@@ -45,11 +45,20 @@ def byte_spelling() -> dict[int, int]:
     return {b: b for b in own} | {b: 256 + i for i, b in enumerate(others)}
 
 
+class _Known(dict):
+    """The remembered chunks; what it lacks is among the latest ones."""
+
+    latest: dict[str, bytes] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        return self.latest[chunk]
+
+
 class ChunkMemory:
     """Remembers the token ids of chunks; a subclass encodes new ones in ``_learn``."""
 
     def __init__(self):
-        self.known: dict[str, bytes] = {}
+        self.known = _Known()
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
         """Ids of new ``chunks``, each with the space before it."""
@@ -57,13 +66,10 @@ class ChunkMemory:
 
     def encode_chunks(self, cut: list[list[str]]) -> list[bytes]:
         """The ids of each list of chunks, with a space before every chunk."""
-        new = self._learn(set().union(*cut) - self.known.keys())
+        self.known.latest = self._learn(set().union(*cut) - self.known.keys())
         if len(self.known) < REMEMBERED_CHUNKS:
-            self.known |= new
-            new = self.known
-        else:
-            new = _Either(new, self.known)
-        return [b"".join(map(new.__getitem__, c)) for c in cut]
+            self.known |= self.known.latest
+        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
 
 class Encoder(ChunkMemory):
@@ -124,17 +130,6 @@ class Encoder(ChunkMemory):
         return found
 
 
-class _Either(dict):
-    """A dictionary that looks into a second one for what it lacks."""
-
-    def __init__(self, own: dict, other: dict):
-        super().__init__(own)
-        self.other = other
-
-    def __missing__(self, key):
-        return self.other[key]
-
-
 @cache
 def encoder(tokenizer_file: str) -> Encoder:
     """One encoder per worker process, kept from task to task."""
