@@ -8,14 +8,17 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstar.jobs import model
-from tagstar.operators import facts, history
+from tagstar.operators import facts, history, merging
 from tagstar.operators.dimensions import observed_dates, with_date_parts
+from tagstar.operators.reconcile import reconcile_extracts
 from tagstar.operators.registry import extend_registry, tag_deltas
-from tagstar.plans import incremental
+from tagstar.plans import daily, incremental
 from tagstar.session import new_run_dir
 from tagstar.sources import archives as archive_source
 from tagstar.sources import feed as feed_source
@@ -171,6 +174,35 @@ def incremental_star_schema_load(spark: SparkSession, source_dir: str, root: str
     return incremental.incremental_load(spark, inputs, root or new_run_dir(spark, "incremental_star_schema_load"))
 
 
+def merge_question_tags(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every question with its current set of tags, published as a new table version.
+
+    On a ``root`` with an earlier version the merge continues from there.
+    """
+    pairs = read_source(spark, source_dir, "question_tags")
+    work, records = _archive_records(spark, source_dir, "merge_question_tags")
+    root = root or f"{work}/lake"
+    stored = pairs.select(F.col("id").alias("question_id"), "tag", F.lit(None).cast("date").alias("batch_date"))
+    if lake.is_published(spark, root, "question_tags"):
+        stored = lake.read_current(spark, root, "question_tags")
+    lake.publish({"question_tags": ("model", merging.merge_tag_sets(stored, records))}, root)
+    return lake.read_current(spark, root, "question_tags")
+
+
+def reconcile_daily_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: did both extracts arrive, and do they cover the same questions?"""
+    questions, lines, archives = _read(spark, source_dir, "questions", "question_feed", "tag_archives")
+    valid = _valid_feed(spark, source_dir, "reconcile_daily_extracts")
+    _, records = _archive_records(spark, source_dir, "reconcile_daily_extracts")
+    return reconcile_extracts(questions, lines, valid, archives, records)
+
+
+def backfill_daily_loads(spark: SparkSession, source_dir: str, root: str | None = None,
+                         until: date | None = None) -> DataFrame:
+    """Bring the star schema at ``root`` up to date day by day; what each day added and changed."""
+    sources = _read(spark, source_dir, "questions", "question_tags", "question_feed", "tag_archives")
+    return daily.load_days(spark, *sources, root or new_run_dir(spark, "backfill_daily_loads"), until)
+
 
 # Expected-result SQL (DuckDB dialect) stating what the jobs above return,
 # over tables registered as views under their source names.  Tests compare
@@ -242,7 +274,7 @@ FROM raw JOIN d USING (batch_file)
 
 _LATEST = """
 latest AS (SELECT id, arg_max(struct_pack(creation_ts, closed_ts, deletion_ts, score, owner_user_id,
-                                          answer_count), struct_pack(batch_date, line_no)) AS s
+                                          answer_count), struct_pack(batch_date, line_no, batch_file)) AS s
            FROM checked WHERE valid {cond} GROUP BY id)
 """
 
@@ -297,7 +329,7 @@ SCD2_QUESTION_HISTORY_SQL = f"""
 WITH {_CHECKED_FEED},
 per_day AS (SELECT id, batch_date AS valid_from,
                    arg_max(struct_pack(creation_ts, closed_ts, deletion_ts, score, owner_user_id, answer_count),
-                           line_no) AS s
+                           struct_pack(line_no, batch_file)) AS s
             FROM checked WHERE valid GROUP BY id, batch_date),
 states AS (
   SELECT id, CAST(NULL AS DATE) AS valid_from, creation_ts, closed_ts, deletion_ts, score, owner_user_id,

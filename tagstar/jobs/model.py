@@ -2,17 +2,21 @@
 
 Each job takes a SparkSession and the folder holding the source tables
 (``questions.parquet``, ``question_tags.parquet`` ...) and returns a
-DataFrame.  Jobs that write tables write them into a new run folder under
-the session's shared checkpoint folder and return what was written.
+DataFrame.  Jobs that write tables write them under ``root``, where a later
+run replaces them for readers, or else into a new run folder under the
+session's shared checkpoint folder, and return what was written.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstar.operators import facts, profile, quality, reports
+from tagstar.operators import facts, merging, profile, quality, reports
 from tagstar.operators.keys import dense_keys, position_bucket
+from tagstar.operators.reconcile import row_differences
 from tagstar.plans import star_schema
 from tagstar.session import new_run_dir
 from tagstar.sources import lake
@@ -153,22 +157,55 @@ def approx_profile_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
                                      "question_tags": (p, PROFILED["question_tags"])})
 
 
-def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The daily full reload: stage, check, publish raw and model zones, load the warehouse."""
     q, p = _sources(spark, source_dir)
-    root = new_run_dir(spark, "build_star_schema")
-    return star_schema.build_star_schema(q, p, f"{root}/lake", f"{root}/staging",
+    work = new_run_dir(spark, "build_star_schema")
+    return star_schema.build_star_schema(q, p, root or f"{work}/lake", f"{work}/staging",
                                          database="tagstar_warehouse")
 
 
-def export_model_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+def export_model_csv(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The four model tables as headed CSV folders; returns rows written per table."""
-    root, m = _staged_model(spark, source_dir, "export_model_csv")
+    work, m = _staged_model(spark, source_dir, "export_model_csv")
     tables = {t: ("csv", getattr(m, t)) for t in star_schema.MODEL_TABLES}
-    manifest = lake.publish(tables, f"{root}/export", fmt="csv")
+    manifest = lake.publish(tables, root or f"{work}/export", fmt="csv")
     return manifest.select("table_name", "row_count")
 
 
+def load_model_from_csv(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Read the CSV export at ``root`` into typed tables and compare them with the model row for row.
+
+    Without ``root`` a new export is written first.  The tables read are kept
+    as Parquet beside the staged model.
+    """
+    work, m = _staged_model(spark, source_dir, "load_model_from_csv")
+    tables = {t: getattr(m, t) for t in star_schema.MODEL_TABLES}
+    if root is None:
+        root = f"{work}/export"
+        lake.publish({t: ("csv", df) for t, df in tables.items()}, root, fmt="csv")
+    reports = []
+    for table, expected in tables.items():
+        found = lake.stage(lake.read_csv_table(spark, lake.current_location(spark, root, table), expected.schema),
+                           f"{work}/loaded/{table}")
+        rows = found.agg(F.lit(table).alias("table_name"), F.count("*").alias("csv_rows"))
+        reports.append(rows.crossJoin(row_differences(expected, found)))
+    report = reduce(DataFrame.unionByName, reports)
+    return report.withColumn("matches", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
+
+
+def merge_tag_variants(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Which spelling each tag is merged into; publishes the merged dimension and bridge."""
+    p = read_source(spark, source_dir, "question_tags")
+    work = new_run_dir(spark, "merge_tag_variants")
+    tags = lake.stage(facts.dim_tag(p), f"{work}/dim_tag")
+    spellings = lake.stage(merging.surviving_spellings(tags, p), f"{work}/spellings")
+    bridge = facts.fact_question_tag(facts.fingerprint_question_tags(p), tags)
+    lake.publish({"dim_tag": ("model", spellings.where("tag_id = merged_tag_id").select("tag_id", "tag")),
+                  "fact_question_tag": ("model", merging.merged_bridge(bridge, spellings))}, root or f"{work}/lake")
+    return spellings
+
+
 def load_warehouse(spark: SparkSession, source_dir: str, mode: str = "overwrite") -> DataFrame:
     """Publish the model tables, then load them into warehouse tables by column name."""
     root, m = _staged_model(spark, source_dir, "load_warehouse")
@@ -178,18 +215,17 @@ def load_warehouse(spark: SparkSession, source_dir: str, mode: str = "overwrite"
     return lake.load_warehouse(spark, published, "tagstar_warehouse", f"{root}/warehouse", mode)
 
 
-def publish_fact_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_fact_by_year(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """fact_question written in one folder per creation year; rows per partition."""
     q = read_source(spark, source_dir, "questions")
     fact = facts.fact_question(facts.fingerprint_questions(q)).withColumn(
         "creation_year", F.year("creation_ts"))
-    path = lake.zone_path(new_run_dir(spark, "publish_fact_by_year"), "model", "fact_question")
+    root = root or new_run_dir(spark, "publish_fact_by_year")
     # range partitioning on (year, id) gives each task a contiguous slice of
     # one or two years: balanced files, and few files per year folder
     ranged = fact.repartitionByRange("creation_year", "id")
-    lake.write_table(ranged, path, partition_by=["creation_year"])
-    written = spark.read.parquet(path)
-    return written.groupBy("creation_year").agg(F.count(F.lit(1)).alias("row_count"))
+    lake.publish({"fact_question": ("model", ranged)}, root, partition_by=["creation_year"])
+    return lake.read_current(spark, root, "fact_question").groupBy("creation_year").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def first_n_question_tags(spark: SparkSession, source_dir: str, n: int = 1_000_000) -> DataFrame:

@@ -7,6 +7,8 @@ its key; repeats, orphans and null tags all stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +38,15 @@ def fingerprint_question_tags(pairs: DataFrame) -> DataFrame:
     return with_row_hash(pairs.select("src_pos", "id", "tag"), TAG_PAIR_HASHED)
 
 
-def with_status(df: DataFrame) -> DataFrame:
-    return df.withColumn("status", question_status())
-
-
-def fact_question(questions_hash: DataFrame) -> DataFrame:
-    """Every question with its dates and status; the hash is carried, not recomputed."""
+def fact_question(questions_hash: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """Every question with its dates, status and ``others``; the hash is carried, not recomputed."""
     dated = questions_hash.withColumns({
         "creation_date": date_of(F.col("creation_ts")),
         "closed_date": date_of(F.col("closed_ts")),
         "deletion_date": date_of(F.col("deletion_ts")),
         "status": question_status(),
     })
-    return dated.select(*FACT_QUESTION_COLUMNS)
+    return dated.select(*FACT_QUESTION_COLUMNS, *others)
 
 
 def dim_date(questions: DataFrame) -> DataFrame:

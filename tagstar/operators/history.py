@@ -1,7 +1,9 @@
 """Keeping the question snapshot current from validated change extracts.
 
 The latest state of a question is its valid extract row with the latest
-``batch_date``, then the highest ``line_no``; arrival time never decides, so
+``batch_date``, then the highest ``line_no``, then the greatest ``batch_file``
+in binary order (files of one date each count their lines from 1); arrival
+time never decides, so
 late batches apply in batch order and re-applying batches in any order gives
 the same result.  ``latest_states`` picks it with one grouped ``max`` over a
 struct whose leading fields are the ordering keys (a partial aggregate: one
@@ -19,13 +21,14 @@ from tagstar.sources.feed import QUESTION_STATE
 from tagstar.sources.tables import QUESTION_COLUMNS
 
 STATE_VALUES = [c for c in QUESTION_STATE if c != "id"]
+RECENCY = ["batch_date", "line_no", "batch_file"]
 
 
 def latest_states(valid: DataFrame, as_of: Column | str | None = None) -> DataFrame:
     """Per id, the winning valid feed row (optionally only batches on or before ``as_of``)."""
     rows = valid if as_of is None else valid.where(F.col("batch_date") <= F.lit(as_of).cast("date"))
-    best = rows.groupBy("id").agg(F.max(F.struct("batch_date", "line_no", *STATE_VALUES)).alias("_s"))
-    return best.select("id", "_s.batch_date", "_s.line_no", *[f"_s.{c}" for c in STATE_VALUES])
+    best = rows.groupBy("id").agg(F.max(F.struct(*RECENCY, *STATE_VALUES)).alias("_s"))
+    return best.select("id", "_s.*")
 
 
 def merge_latest(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
@@ -65,15 +68,15 @@ def detect_changes(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def question_states(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
-    """The states a history is made of: snapshot rows, then per id and batch date the row with the highest line.
+    """The states a history is made of: snapshot rows, then per id and batch date the most recent row.
 
-    ``valid_from`` and ``line_no`` are null for snapshot rows.
+    ``valid_from``, ``line_no`` and ``batch_file`` are null for snapshot rows.
     """
     per_day = (valid.groupBy("id", "batch_date")
-               .agg(F.max(F.struct("line_no", *STATE_VALUES)).alias("_s"))
+               .agg(F.max(F.struct("line_no", "batch_file", *STATE_VALUES)).alias("_s"))
                .select("id", F.col("batch_date").alias("valid_from"), "_s.*"))
     snap = snapshot.select("id", F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("long").alias("line_no"),
-                           *STATE_VALUES)
+                           F.lit(None).cast("string").alias("batch_file"), *STATE_VALUES)
     states = snap.unionByName(per_day)
     return states.withColumn("hash_key", row_hash(states, QUESTION_COLUMNS))
 
@@ -81,22 +84,23 @@ def question_states(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
 def new_states(stored: DataFrame, states: DataFrame) -> DataFrame:
     """Rows of ``states`` not in ``stored``; a stored snapshot state of an id is never replaced."""
     known = stored.select(F.col("id").alias("_id"), F.col("valid_from").alias("_from"), F.col("line_no").alias("_line"),
-                          F.col("hash_key").alias("_hash"))
+                          F.col("batch_file").alias("_file"), F.col("hash_key").alias("_hash"))
     same = (F.col("valid_from").eqNullSafe(F.col("_from"))
-            & (F.col("_from").isNull() | (F.col("line_no") == F.col("_line")) & (F.col("hash_key") == F.col("_hash"))))
+            & (F.col("_from").isNull() | (F.col("line_no") == F.col("_line")) & (F.col("batch_file") == F.col("_file"))
+               & (F.col("hash_key") == F.col("_hash"))))
     return states.join(known, (F.col("id") == F.col("_id")) & same, "left_anti")
 
 
 def state_versions(states: DataFrame) -> DataFrame:
     """Every distinct consecutive version of each question, with validity dates.
 
-    Of several states of one id and date the highest line wins, so states may
+    Of several states of one id and date the most recent wins, so states may
     be stored run by run, late batches included.  A state equal (by hash) to
     the one before it is dropped; comparing with the immediate predecessor is
     enough, since any dropped predecessor equals the last kept state.  Windows
     are partitioned by id, so each task holds only a few states per question.
     """
-    values = ["line_no", *STATE_VALUES, "hash_key"]
+    values = ["line_no", "batch_file", *STATE_VALUES, "hash_key"]
     daily = (states.groupBy("id", "valid_from").agg(F.max(F.struct(*values)).alias("_s"))
              .select("id", "valid_from", "_s.*"))
     order = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())

@@ -19,12 +19,6 @@ from pyspark.sql import types as T
 from tagstar.operators.quantiles import exact_percentiles
 
 STATS = ["mean", "std", "min", "p25", "p50", "p75", "max"]
-INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Integer columns of ``df``, in schema order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, INTEGER_TYPES)]
 
 
 def stack_columns(table_name: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ them, and commits by appending to the ledger.  A run stopped before the
 commit leaves no trace in the ledger, so the restart redoes it; a committed
 batch is never applied twice.
 
-Question states carry the ``batch_date`` and ``line_no`` they came from, and
+Question states carry the date, line and file they came from, and
 a merge keeps the later of the current and the incoming state, so a late
 batch never overwrites a newer one whatever the order of application.
 """
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tagstar.operators import facts, quality
 from tagstar.operators.dimensions import attach_key, observed_dates, with_date_parts
-from tagstar.operators.history import STATE_VALUES, latest_states
+from tagstar.operators.history import RECENCY, STATE_VALUES, latest_states
 from tagstar.operators.registry import extend_registry, key_lookup, tag_deltas
 from tagstar.sources import archives as archive_source
 from tagstar.sources import feed as feed_source
@@ -55,8 +55,8 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per id, the state with the later (batch_date, line_no); base rows have nulls and lose."""
-    cols = ["batch_date", "line_no", *STATE_VALUES]
+    """Per id, the state with the later (batch_date, line_no, batch_file); base rows have nulls and lose."""
+    cols = [*RECENCY, *STATE_VALUES]
     both = current.select("id", *cols).unionByName(incoming.select("id", *cols))
     best = both.groupBy("id").agg(F.max(F.struct(*cols)).alias("_s"))
     return best.select("id", *[f"_s.{c}" for c in cols])
@@ -64,7 +64,8 @@ def _merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _base_snapshot(questions: DataFrame) -> DataFrame:
     return questions.select("id", F.lit(None).cast("date").alias("batch_date"),
-                            F.lit(None).cast("long").alias("line_no"), *STATE_VALUES)
+                            F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("string").alias("batch_file"),
+                            *STATE_VALUES)
 
 
 def incremental_load(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:

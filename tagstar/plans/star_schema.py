@@ -61,20 +61,6 @@ def stage_sources(questions: DataFrame, pairs: DataFrame, staging: str) -> tuple
     return qh, th
 
 
-def build_model(questions: DataFrame, pairs: DataFrame, staging: str) -> StarSchema:
-    """Fingerprint, check row counts and build the four model tables, all staged."""
-    qh, th = stage_sources(questions, pairs, staging)
-    tags = lake.stage(facts.dim_tag(th), f"{staging}/dim_tag")
-    return StarSchema(
-        questions_hash=qh,
-        question_tags_hash=th,
-        dim_date=lake.stage(facts.dim_date(qh), f"{staging}/dim_date"),
-        dim_tag=tags,
-        fact_question=lake.stage(facts.fact_question(qh), f"{staging}/fact_question"),
-        fact_question_tag=lake.stage(facts.fact_question_tag(th, tags), f"{staging}/fact_question_tag"),
-    )
-
-
 def build_checked_model(questions: DataFrame, pairs: DataFrame, staging: str) -> StarSchema:
     """The model with staged sources and dimensions and facts derived lazily from them.
 

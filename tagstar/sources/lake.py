@@ -19,6 +19,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tagstar.sources.tables import read_if_present
 
 # CSV dialect of the model exports: header, comma, doubled quotes inside
 # quoted fields, no trimming, null as an empty field.
@@ -54,9 +57,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
         w.format(fmt).save(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV folder written by ``write_table(..., fmt='csv')``."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV folder written by ``write_table(..., fmt='csv')`` into the types of ``schema``.
+
+    Columns are found by header name, whatever their order; other columns are
+    left out.  A folder that lacks a column is refused, as are files whose
+    headers differ.  An empty field is null, other text is kept as it is.
+    """
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    types = {f.name: f.dataType for f in schema.fields}
+    found = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+    reader = spark.read.schema(found).options(**CSV_OPTIONS, enforceSchema="false", mode="FAILFAST")
+    return reader.csv(path).select(*types)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -75,7 +90,7 @@ MANIFEST_SCHEMA = ("run string, committed_at timestamp_ntz, table_name string, z
 
 
 def publish(tables: Mapping[str, tuple[str, DataFrame]], root: str, fmt: str = "parquet",
-            run: str | None = None) -> DataFrame:
+            run: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write each ``name -> (zone, df)`` as a new version under ``root``; commit; return the manifest rows.
 
     Every table is written first; the manifest rows (``run, committed_at,
@@ -89,7 +104,7 @@ def publish(tables: Mapping[str, tuple[str, DataFrame]], root: str, fmt: str = "
     for name, (zone, df) in tables.items():
         spark = df.sparkSession
         path = f"{zone_path(root, zone, name)}/{run}"
-        write_table(df, path, fmt)
+        write_table(df, path, fmt, partition_by=partition_by)
         written = spark.read.parquet(path) if fmt == "parquet" else read_csv_table(spark, path, df.schema)
         rows.append((name, zone, path, written.count()))
     manifest = spark.createDataFrame(rows, "table_name string, zone string, location string, row_count bigint")
@@ -98,6 +113,12 @@ def publish(tables: Mapping[str, tuple[str, DataFrame]], root: str, fmt: str = "
     return manifest.select("table_name", "zone", "row_count")
 
 
+def is_published(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether a version of ``table`` was ever committed under ``root``."""
+    manifest = read_if_present(spark, f"{root.rstrip('/')}/{MANIFEST}", MANIFEST_SCHEMA)
+    return manifest is not None and not manifest.where(F.col("table_name") == table).isEmpty()
+
+
 def current_location(spark: SparkSession, root: str, table: str) -> str:
     """Folder of the latest committed version of ``table`` under ``root``."""
     m = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/{MANIFEST}")
