@@ -11,6 +11,7 @@ shuffles them locally.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,6 +23,7 @@ from tagstar.session import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 16_384
+MOST_BLOCKS = 500_000_000  # the draw of a tree node takes fewer than 10^9; larger corpora get larger blocks
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> list[float]:
@@ -42,6 +44,12 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return targets
 
 
+def block_quotas(targets: Sequence[float], block_words: int = BLOCK_WORDS) -> tuple[int, list[int]]:
+    """The block size, larger where there would be over ``MOST_BLOCKS``, and the blocks of each source."""
+    block_words = max(block_words, math.ceil(sum(targets) / MOST_BLOCKS))
+    return block_words, [math.ceil(t / block_words) for t in targets]
+
+
 def split_quotas(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
     """Blocks per shard and source; rows sum to near-equal shard sizes, columns to ``quotas``."""
     total, found = sum(quotas), np.zeros((shards, len(quotas)), np.int64)
@@ -72,7 +80,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     source) and ``places``, an array of ``(copy, shard, shuffle_key)`` with one
     entry per use.  What a source gives differs from its target by at most half a
     document, and its documents are used equally often, or once more.
-    Reruns decide alike.  Sources are assumed to number thousands at most:
+    Reruns decide alike.  ``block_words`` grows with corpora of over
+    ``MOST_BLOCKS`` blocks.  Sources are assumed to number thousands at most:
     their totals, not their rows, are planned on the driver.
     """
     spark = docs.sparkSession
@@ -85,7 +94,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
                     key=lambda t: (t[0] is None, t[0] or ""))
     sizes = [size for _, size in totals]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most)
-    ends = split_quotas([int(-(-t // block_words)) for t in targets], shards, seed).cumsum(axis=0)
+    block_words, quotas = block_quotas(targets, block_words)
+    ends = split_quotas(quotas, shards, seed).cumsum(axis=0)
     plan = spark.createDataFrame(
         [(name, i, size, target, ends[:, i].tolist()) for i, ((name, size), target) in enumerate(zip(totals, targets))],
         "name string, source_no int, source_size long, target double, shard_ends array<long>")

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tagstar.llm.mixing import mix_sources, plan_mix, source_targets, split_quotas
+from tagstar.llm.mixing import block_quotas, mix_sources, plan_mix, source_targets, split_quotas
 from tagstar.llm.packing import pack_sequences, sum_of_squares
 from tagstar.llm.quality import fit_grades, with_grades
 from tagstar.llm.shards import number_slots, shard_records
@@ -55,6 +55,14 @@ def test_targets_and_quotas():
     assert set(quotas.sum(1)) <= {44, 45}
 
 
+def test_quotas_of_a_very_large_corpus():
+    targets = [6e13, 1e13, 3e13]
+    block_words, quotas = block_quotas(targets)
+    shares = split_quotas(quotas, 8, 1)
+    assert shares.sum(0).tolist() == quotas and np.ptp(shares.sum(1)) <= 1
+    assert all(0 <= q * block_words - t < block_words for q, t in zip(quotas, targets))
+
+
 def test_mix(docs):
     rows = [(i, "w " * (i % 9), f"s{i % 3}" if i % 4 else None) for i in range(600)] + [(600, None, None)]
     plan = plan_mix(docs(rows), block_words=20).collect()
