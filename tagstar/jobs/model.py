@@ -131,12 +131,14 @@ PROFILED = {
 
 
 def _profile_inputs(spark: SparkSession, source_dir: str, job: str) -> dict:
-    _, m = _staged_model(spark, source_dir, job)
+    work, m = _staged_model(spark, source_dir, job)
     # the staged hashed copies hold exactly the source rows (the row-count
-    # check has passed) in written, splittable parts
+    # check has passed) in written, splittable parts; the profile reads each
+    # table several times, so the tag join is written once as well
     frames = {"questions": m.questions_hash, "question_tags": m.question_tags_hash,
               "dim_date": m.dim_date, "dim_tag": m.dim_tag,
-              "fact_question": m.fact_question, "fact_question_tag": m.fact_question_tag}
+              "fact_question": m.fact_question,
+              "fact_question_tag": lake.stage(m.fact_question_tag, f"{work}/staging/fact_question_tag")}
     return {name: (frames[name], cols) for name, cols in PROFILED.items()}
 
 

@@ -52,7 +52,7 @@ def profile(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], exact: bool =
     if exact:
         # one group per profiled column: few by construction
         quart = exact_percentiles(stacked, keys, "value", [0.25, 0.5, 0.75],
-                                  ["p25", "p50", "p75"], accuracy, few_groups=True).drop("n")
+                                  ["p25", "p50", "p75"], few_groups=True).drop("n")
     else:
         quart = stacked.groupBy(*keys).agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
         quart = quart.select(*keys, *[F.col("_q")[i].cast("double").alias(n)

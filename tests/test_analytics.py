@@ -18,15 +18,16 @@ from tagstar.functions.calendar import question_status
 from tagstar.sources.tables import read_source
 
 
-def test_exact_percentiles_match_percentile_small_and_large_groups(spark):
+@pytest.mark.parametrize("steps", [3, 1 << 17])
+def test_exact_percentiles_match_percentile_small_and_large_groups(spark, steps):
     rng = np.random.default_rng(7)
     big = rng.lognormal(3, 2, 60000).round(3)
     rows = [(1, float(v)) for v in big] + [(2, v) for v in (1.0, 2.0, 3.0, 10.0)] + [(3, 5.0)]
-    rows += [(4, float(v)) for v in rng.integers(0, 5, 50000)]
+    rows += [(4, float(v)) for v in rng.integers(0, 5, 50000)] + [(None, -1.5), (None, 2.5)]
     df = spark.createDataFrame(rows, "g int, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
     got = {r["g"]: [r[f"p{i}"] for i in range(6)] for r in
-           exact_percentiles(df, ["g"], "v", probs, [f"p{i}" for i in range(6)], accuracy=1000).collect()}
+           exact_percentiles(df, ["g"], "v", probs, [f"p{i}" for i in range(6)], steps=steps).collect()}
     want = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("v", probs).alias("q")).collect()}
     assert set(got) == set(want)
     for g in want:
