@@ -86,10 +86,12 @@ class Encoder(ChunkMemory):
         self.tokenizer.encode_special_tokens = plain
         self.tokenizer.model._resize_cache(0)  # chunks are remembered here; a second memory only costs time
         added = [] if plain else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)  # a normalizer may lower the case
         normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.before = cutter.pre_tokenize_str(" a")[0][0].removesuffix("a")  # how the space before a word is written
+        if not self.before:
+            added.append("[\x1c-\x1f]")  # white space to Python, marks to the tokenizer
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)  # a normalizer may lower the case
         self.spelling = byte_spelling() | {ord("\n"): "\n"}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
@@ -121,10 +123,13 @@ class Encoder(ChunkMemory):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if self.added.search(t)}
-        cut = [[] if i in whole or not t else cut_chunks(t) for i, t in enumerate(texts)]
-        heads = iter(self._ids([c[0] for c in cut if c]) if any(cut) else [])  # no space before these
-        heads = [next(heads) if c else b"" for c in cut]
-        found = [head + rest for head, rest in zip(heads, self.encode_chunks([c[1:] for c in cut]))]
+        if self.before:
+            cut = [[] if i in whole or not t else cut_chunks(t) for i, t in enumerate(texts)]
+            heads = iter(self._ids([c[0] for c in cut if c]) if any(cut) else [])  # no space before these
+            heads = [next(heads) if c else b"" for c in cut]
+            found = [head + rest for head, rest in zip(heads, self.encode_chunks([c[1:] for c in cut]))]
+        else:  # white space only separates
+            found = self.encode_chunks([[] if i in whole else t.split() for i, t in enumerate(texts)])
         for i, ids in whole.items():
             found[i] = np.array(ids, "<u4").tobytes()
         return found

@@ -19,7 +19,7 @@ from tagstar.llm.tokens import Encoder
 from tagstar.llm.toxicity import fit_toxicity, with_toxicity
 
 ODD_TEXTS = [None, "", " ", "  a  b ", "Ends here. Next!? \n\n 'tis  it's\t　x", "İ. ΑΣ é. é.", "a​. b",
-             "<|endoftext|> text", "Anth.\nTiea? mail1@example.com&&& (a'b' ''",
+             "<|endoftext|> text", "Anth.\nTiea? mail1@example.com&&& (a'b' ''", "a\x1cb\x1f c\x85d\u2028e",
              " ".join(f"a{chr(c)} {chr(c)}{chr(c)}" for c in range(0xC0, 0x250)), "a b <|endoftext|>. c<|startoftext|>d  <|endoftext|>", "word " * 5000, "日本語 テスト。"]
 
 
