@@ -127,7 +127,7 @@ def _align(texts: list[str], a_file: str, b_file: str) -> list[pa.Array]:
     a_tokens, b_tokens, lengths_a, lengths_b, written = _tokenizers(a_file, b_file)
     cut = [(OTHER_SPACE.split(t) if WHITE_PAIR.search(t) or t[0].isspace() or t[-1].isspace() else t.split(" ")) if t else []
            for t in texts]
-    ids = [(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(a_tokens.encode_chunks(cut), b_tokens.encode_chunks(cut))]
+    ids = [(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(a_tokens.encode([t and f" {t}" for t in texts]), b_tokens.encode_chunks(cut))]
     alike = np.array([len(x) > 0 and UNLIKE not in y for x, y in ids], bool)
     used = [i for i, ok in zip(ids, alike) if ok]
     counts = np.zeros((4, len(texts)), np.int64)  # A tokens, B tokens, groups, links

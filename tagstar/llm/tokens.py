@@ -30,8 +30,8 @@ TEXTS_AT_ONCE = 1000
 
 
 def cut_chunks(text: str) -> list[str]:
-    """``text`` cut at every lone space; joined by spaces again the chunks give the text."""
-    return OTHER_SPACE.split(text) if WHITE_PAIR.search(text) else text.split(" ")
+    """``text`` cut at every lone space and before every lone line break, which stays with its chunk."""
+    return OTHER_SPACE.split(text) if WHITE_PAIR.search(text) else text.replace("\n", " \n").split(" ")
 
 
 def byte_spelling() -> dict[int, int]:
@@ -61,11 +61,11 @@ class ChunkMemory:
         self.known = _Known()
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
-        """Ids of new ``chunks``, each with the space before it."""
+        """Ids of new ``chunks``, each with a space before it unless it begins with a line break."""
         raise NotImplementedError
 
     def encode_chunks(self, cut: list[list[str]]) -> list[bytes]:
-        """The ids of each list of chunks, with a space before every chunk."""
+        """The ids of each list of chunks, with the spaces between them and before the first."""
         self.known.latest = self._learn(set().union(*cut) - self.known.keys())
         if len(self.known) < REMEMBERED_CHUNKS:
             self.known |= self.known.latest
@@ -101,24 +101,33 @@ class Encoder(ChunkMemory):
         ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))).tolist()
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
-    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+    def _word_ids(self, words: list[str], before: str) -> dict[str, bytes]:
         """The ids of words of Latin letters, which every split pattern leaves whole: straight from the BPE model."""
         joined = "\n".join(words)
         spelled = (joined.lower() if self.lowers else joined).encode().decode("latin-1").translate(self.spelling)
-        merge, before = self.tokenizer.model.tokenize, self.before
+        merge = self.tokenizer.model.tokenize
         return {w: array("I", [t.id for t in merge(before + s)]).tobytes() for w, s in zip(words, spelled.split("\n"))}
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
+        after_break = {c for c in chunks if c[:1] == "\n"}
+        found = self._learn_after(" ", chunks - after_break, self.known)
+        if after_break:
+            line_break = self._ids(["\n"])[0]
+            found |= {"\n" + c: line_break + ids for c, ids in self._learn_after("", {c[1:] for c in after_break}, {}).items()}
+        return found
+
+    def _learn_after(self, space: str, chunks: set[str], known: dict[str, bytes]) -> dict[str, bytes]:
+        """Ids of ``chunks`` that follow ``space``; ``known`` holds some of their words."""
         words = set(filter(LETTERS.fullmatch, chunks))
         stems = {c: s if (s := c.rstrip(CLOSING_MARKS))[-1:].lower().isalnum() else c for c in chunks - words}
-        new = set(stems.values()) - self.known.keys() - words
+        new = set(stems.values()) - known.keys() - words
         words.update(filter(LETTERS.fullmatch, new))
         others = list(new - words)
         marks = list({c[len(s):] for c, s in stems.items()} - {""})
-        of_word = self._word_ids(list(words)) if words else {}
-        of_word |= dict(zip(others, self._ids([" " + w for w in others]))) if others else {}
+        of_word = self._word_ids(list(words), self.before if space else "") if words else {}
+        of_word |= dict(zip(others, self._ids([space + w for w in others]))) if others else {}
         of_mark = {"": b""} | (dict(zip(marks, self._ids(marks))) if marks else {})
-        word = lambda s: of_word[s] if s in of_word else self.known[s]
+        word = lambda s: of_word[s] if s in of_word else known[s]
         return of_word | {c: word(s) + of_mark[c[len(s):]] for c, s in stems.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
