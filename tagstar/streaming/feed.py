@@ -50,7 +50,8 @@ def valid_lines(spark: SparkSession, root: str) -> DataFrame:
                                          "id long, creation_ts timestamp_ntz, closed_ts timestamp_ntz, "
                                          "deletion_ts timestamp_ntz, score int, owner_user_id long, "
                                          "answer_count int, is_new boolean")
-    return df.dropDuplicates(feed_source.LINE_KEY)
+    # copies of a line share its date; with the date in the key, filters on it reach the partitions
+    return df.dropDuplicates([*feed_source.LINE_KEY, "batch_date"])
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -79,8 +80,8 @@ class FeedSink:
         flagged = valid.join(self.question_ids, F.col("id") == F.col("_qid"), "left") \
             .withColumn("is_new", F.col("_qid").isNull()).drop("_qid")
         flagged.write.mode("append").partitionBy("batch_date").parquet(f"{self.root}/valid_lines")
-        touched = valid.select("batch_date").distinct()
-        lines = valid_lines(spark, self.root).join(touched, "batch_date", "left_semi")
+        touched = [r.batch_date for r in valid.select("batch_date").distinct().collect()]
+        lines = valid_lines(spark, self.root).where(F.col("batch_date").isin(touched))
         (count_lines(lines).withColumn("epoch", F.lit(epoch))
          .write.mode("append").parquet(f"{self.root}/batch_counts"))
 

@@ -44,6 +44,9 @@ def test_files_of_one_date_are_ordered_by_name(spark, tmp_path):
     feed.write.parquet(str(tmp_path / "landing/one"))
     feed_stream.start_feed_ingest(spark, str(tmp_path / "landing"), questions, str(tmp_path / "out")).awaitTermination()
     assert feed_stream.merged_state(spark, str(tmp_path / "out"), questions).first().score == 2
+    one_day = feed_stream.valid_lines(spark, str(tmp_path / "out")).where(F.col("batch_date").isin([DAY(4)]))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [batch_date" in plan or "PartitionFilters: [isnotnull(batch_date" in plan
 
 
 @pytest.fixture(scope="module")
