@@ -25,6 +25,11 @@ def _p(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "question_tags")
 
 
+def tag_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Technology migration: the tags people turn to in their next question, and how many do."""
+    return tags.tag_moves(_q(spark, source_dir), _p(spark, source_dir))
+
+
 def status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Questions per creation month and status."""
     return reports.status_by_month(_q(spark, source_dir))
@@ -362,6 +367,17 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS mon
 FROM q JOIN f USING (o) JOIN s USING (cohort_month) GROUP BY cohort_month, m, cohort_size
 """
 
+TAG_MOVES_SQL = """
+WITH s AS (SELECT id, lead(id) OVER (PARTITION BY owner_user_id ORDER BY creation_ts, id) AS next_id, owner_user_id
+           FROM questions WHERE owner_user_id IS NOT NULL AND creation_ts IS NOT NULL),
+t AS (SELECT DISTINCT id, tag FROM question_tags WHERE tag IS NOT NULL)
+SELECT a.tag AS from_tag, b.tag AS to_tag, COUNT(*) AS moves, COUNT(DISTINCT owner_user_id) AS owners
+FROM s JOIN t a ON a.id = s.id JOIN t b ON b.id = s.next_id
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.id = s.next_id AND t.tag = a.tag)
+  AND NOT EXISTS (SELECT 1 FROM t WHERE t.id = s.id AND t.tag = b.tag)
+GROUP BY ALL
+"""
+
 TAG_MONTHLY_TREND_SQL = f"""
 WITH {_TAG_SET}
 SELECT qt.tag, CAST(year(q.creation_ts) AS INTEGER) AS year, CAST(month(q.creation_ts) AS INTEGER) AS month,

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tagstar.jobs import model
 from tagstar.operators import facts, history, merging
 from tagstar.operators.dimensions import observed_dates, with_date_parts
+from tagstar.operators.drift import column_drift
 from tagstar.operators.reconcile import reconcile_extracts
 from tagstar.operators.registry import extend_registry, tag_deltas
-from tagstar.plans import daily, incremental
+from tagstar.plans import daily, incremental, report_refresh, withdrawal
 from tagstar.session import new_run_dir
 from tagstar.sources import archives as archive_source
 from tagstar.sources import feed as feed_source
@@ -26,6 +27,7 @@ from tagstar.sources import lake
 from tagstar.sources.tables import read_if_present, read_source
 
 DEFAULT_AS_OF = "2021-01-14"
+DEFAULT_WITHDRAWN = date(2021, 1, 14)
 
 
 def _read(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -41,6 +43,11 @@ def _valid_feed(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     return feed_source.valid_rows(checked)
 
 
+def _undated_tags(pairs: DataFrame) -> DataFrame:
+    """The tag source in the form of merged tag sets, older than any extract."""
+    return pairs.select(F.col("id").alias("question_id"), "tag", F.lit(None).cast("date").alias("batch_date"))
+
+
 def _archive_records(spark: SparkSession, source_dir: str, job: str) -> tuple[str, DataFrame]:
     """Valid typed archive records, decoded once and staged; quarantines written beside them."""
     (archives,) = _read(spark, source_dir, "tag_archives")
@@ -80,7 +87,8 @@ def upsert_questions_from_feed(spark: SparkSession, source_dir: str, root: str |
     extracts; without one, the run starts afresh in a new folder.
     """
     q, feed = _read(spark, source_dir, "questions", "question_feed")
-    return incremental.apply_feed(spark, q, feed, root or new_run_dir(spark, "upsert_questions_from_feed"))
+    root = root or new_run_dir(spark, "upsert_questions_from_feed")
+    return incremental.apply_feed(spark, q, withdrawal.without_withdrawn(feed, root), root)
 
 
 def detect_question_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,9 +190,10 @@ def merge_question_tags(spark: SparkSession, source_dir: str, root: str | None =
     pairs = read_source(spark, source_dir, "question_tags")
     work, records = _archive_records(spark, source_dir, "merge_question_tags")
     root = root or f"{work}/lake"
-    stored = pairs.select(F.col("id").alias("question_id"), "tag", F.lit(None).cast("date").alias("batch_date"))
+    stored = _undated_tags(pairs)
     if lake.is_published(spark, root, "question_tags"):
         stored = lake.read_current(spark, root, "question_tags")
+    records = withdrawal.without_withdrawn(records, root)
     lake.publish({"question_tags": ("model", merging.merge_tag_sets(stored, records))}, root)
     return lake.read_current(spark, root, "question_tags")
 
@@ -204,6 +213,49 @@ def backfill_daily_loads(spark: SparkSession, source_dir: str, root: str | None
     return daily.load_days(spark, *sources, root or new_run_dir(spark, "backfill_daily_loads"), until)
 
 
+def build_fact_question_event(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """When each question was created, closed, reopened, deleted and restored, published as ``fact_question_event``."""
+    (q,) = _read(spark, source_dir, "questions")
+    versions = history.question_history(q, _valid_feed(spark, source_dir, "build_fact_question_event"))
+    root = root or new_run_dir(spark, "fact_question_event")
+    lake.publish({"fact_question_event": ("model", history.question_events(versions))}, root)
+    return lake.read_current(spark, root, "fact_question_event")
+
+
+def feed_drift_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each column of a day's question extract has moved from the day before."""
+    valid = _valid_feed(spark, source_dir, "feed_drift_by_day")
+    return column_drift(valid, ["score", "owner_user_id", "answer_count"], list(facts.TIMESTAMP_ROLES.values()))
+
+
+def withdraw_batch(spark: SparkSession, source_dir: str, batch_date: date = DEFAULT_WITHDRAWN,
+                   root: str | None = None) -> DataFrame:
+    """Take the delivery of ``batch_date`` back out of the merged questions and tags; the ids that change.
+
+    ``upsert_questions_from_feed`` and ``merge_question_tags`` on the same
+    ``root`` continue without it.
+    """
+    questions, pairs = _read(spark, source_dir, "questions", "question_tags")
+    valid = _valid_feed(spark, source_dir, "withdraw_batch")
+    work, records = _archive_records(spark, source_dir, "withdraw_batch")
+    return withdrawal.withdraw(spark, questions, _undated_tags(pairs), valid, records, batch_date, root or f"{work}/lake")
+
+
+def refresh_reports_daily(spark: SparkSession, source_dir: str, root: str | None = None,
+                          until: date | None = None) -> DataFrame:
+    """Bring both published reports at ``root`` up to date; the report rows that each day changed.
+
+    Loaded dates are skipped.  A new date before the last loaded one is refused.
+    """
+    questions, pairs, feed, archives = _read(spark, source_dir, "questions", "question_tags", "question_feed", "tag_archives")
+    root = root or new_run_dir(spark, "refresh_reports_daily")
+    due = daily.due_dates(feed, archives, report_refresh.loaded_dates(spark, root), until)
+    valid = _valid_feed(spark, source_dir, "refresh_reports_daily").where(F.col("batch_date").isin(due))
+    _, records = _archive_records(spark, source_dir, "refresh_reports_daily")
+    return report_refresh.refresh(spark, questions, _undated_tags(pairs), valid,
+                                  records.where(F.col("batch_date").isin(due)), due, root)
+
+
 # Expected-result SQL (DuckDB dialect) stating what the jobs above return,
 # over tables registered as views under their source names.  Tests compare
 # the jobs with these.
@@ -346,6 +398,44 @@ SELECT id, creation_ts, closed_ts, deletion_ts, score, owner_user_id, answer_cou
 FROM kept WINDOW w AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)
 """
 
+FACT_QUESTION_EVENT_SQL = f"""
+WITH v AS ({SCD2_QUESTION_HISTORY_SQL}),
+b AS (SELECT *, lag(creation_ts) OVER w AS c0, lag(closed_ts) OVER w AS x0, lag(deletion_ts) OVER w AS d0
+      FROM v WINDOW w AS (PARTITION BY id ORDER BY version))
+SELECT id, version, 'created' AS event, creation_ts AS event_ts, valid_from AS known_from FROM b
+WHERE c0 IS NULL AND creation_ts IS NOT NULL
+UNION ALL SELECT id, version, 'closed', closed_ts, valid_from FROM b
+WHERE closed_ts IS NOT NULL AND closed_ts IS DISTINCT FROM x0
+UNION ALL SELECT id, version, 'reopened', NULL, valid_from FROM b WHERE closed_ts IS NULL AND x0 IS NOT NULL
+UNION ALL SELECT id, version, 'deleted', deletion_ts, valid_from FROM b
+WHERE deletion_ts IS NOT NULL AND deletion_ts IS DISTINCT FROM d0
+UNION ALL SELECT id, version, 'restored', NULL, valid_from FROM b WHERE deletion_ts IS NULL AND d0 IS NOT NULL
+"""
+
+FEED_DRIFT_SQL = f"""
+WITH {_CHECKED_FEED},
+v AS (SELECT * FROM checked WHERE valid),
+days AS (SELECT batch_date, lag(batch_date) OVER (ORDER BY batch_date) AS before FROM (SELECT DISTINCT batch_date FROM v)),
+x AS (""" + " UNION ALL ".join(
+    f"SELECT batch_date, '{c}' AS column_name, {c if kind != 'ts' else f'epoch({c})'} AS value, {kind == 'ts'} AS is_time FROM v"
+    for _, c, kind in _FEED_TYPES if c != "id") + """),
+shares AS (SELECT batch_date, column_name, COUNT(*) AS line_count, AVG(CAST(value IS NULL AS INTEGER)) AS null_share
+           FROM x GROUP BY ALL),
+f AS (SELECT batch_date, column_name, value, MAX(cume) AS cume
+      FROM (SELECT *, cume_dist() OVER (PARTITION BY batch_date, column_name ORDER BY value) AS cume
+            FROM x WHERE value IS NOT NULL AND NOT is_time) GROUP BY ALL),
+points AS (SELECT d.batch_date, d.before, f.column_name, f.value FROM days d JOIN f ON f.batch_date IN (d.batch_date, d.before)),
+steps AS (SELECT p.batch_date, p.column_name, a.cume AS now, b.cume AS old
+          FROM points p ASOF LEFT JOIN f a ON a.batch_date = p.batch_date AND a.column_name = p.column_name AND a.value <= p.value
+          ASOF LEFT JOIN f b ON b.batch_date = p.before AND b.column_name = p.column_name AND b.value <= p.value),
+gaps AS (SELECT batch_date, column_name, MAX(abs(coalesce(now, 0) - coalesce(old, 0))) AS distance
+         FROM steps GROUP BY ALL HAVING COUNT(now) > 0 AND COUNT(old) > 0)
+SELECT s.batch_date, s.column_name, s.line_count, s.null_share, p.null_share AS previous_null_share, g.distance
+FROM shares s JOIN days d USING (batch_date)
+LEFT JOIN shares p ON p.batch_date = d.before AND p.column_name = s.column_name
+LEFT JOIN gaps g ON g.batch_date = s.batch_date AND g.column_name = s.column_name
+"""
+
 FEED_BATCH_COUNTS_SQL = f"""
 WITH {_CHECKED_FEED}
 SELECT c.batch_date, COUNT(*) AS valid_lines, COUNT(DISTINCT c.id) AS distinct_ids,

@@ -115,3 +115,26 @@ def state_versions(states: DataFrame) -> DataFrame:
 def question_history(snapshot: DataFrame, valid: DataFrame) -> DataFrame:
     """The versions of each question over the snapshot and all its valid extract rows."""
     return state_versions(question_states(snapshot, valid))
+
+
+def question_events(versions: DataFrame) -> DataFrame:
+    """What each version of a question brings: ``created``, ``closed``, ``reopened``, ``deleted``, ``restored``.
+
+    Each version is compared with the one before it, the first with nothing.
+    ``event_ts`` is null for the way back, whose time nobody delivers.
+    """
+    order = Window.partitionBy("id").orderBy("version")
+    times = ["creation_ts", "closed_ts", "deletion_ts"]
+    compared = versions.select("id", "version", F.col("valid_from").alias("known_from"), *times,
+                               *(F.lag(t).over(order).alias(f"old_{t}") for t in times))
+
+    def event(name: str, happens: Column, ts: Column) -> Column:
+        return F.when(happens, F.struct(F.lit(name).alias("event"), ts.alias("event_ts")))
+
+    events = [event("created", F.col("old_creation_ts").isNull() & F.col("creation_ts").isNotNull(), F.col("creation_ts"))]
+    for ts, there, back in (("closed_ts", "closed", "reopened"), ("deletion_ts", "deleted", "restored")):
+        now, old = F.col(ts), F.col(f"old_{ts}")
+        events += [event(there, now.isNotNull() & ~now.eqNullSafe(old), now),
+                   event(back, now.isNull() & old.isNotNull(), F.lit(None).cast("timestamp_ntz"))]
+    return (compared.select("id", "version", "known_from", F.explode(F.array_compact(F.array(*events))).alias("e"))
+            .select("id", "version", "e.event", "e.event_ts", "known_from"))

@@ -95,6 +95,15 @@ def _new_dates(changes: DataFrame, known: DataFrame) -> DataFrame:
     return fresh.select("date", *(c.alias(n) for n, c in date_parts(F.col("date")).items()), "batch_date")
 
 
+def due_dates(feed: DataFrame, archives: DataFrame, loaded: set[date], until: date | None = None) -> list[date]:
+    """The delivered dates not in ``loaded``, ascending; one before the last loaded date is refused."""
+    delivered = {r[0] for r in feed.select("batch_date").union(archives.select("batch_date")).distinct().collect()}
+    due = sorted(d for d in delivered - loaded if until is None or d <= until)
+    if due and loaded and due[0] < max(loaded):
+        raise ValueError(f"{due[0]} was delivered after {max(loaded)} had been loaded")
+    return due
+
+
 def load_days(spark: SparkSession, questions: DataFrame, pairs: DataFrame, feed: DataFrame, archives: DataFrame,
               root: str, until: date | None = None) -> DataFrame:
     """Load every extract date not loaded yet, up to ``until``; return the figures of all loads at ``root``.
@@ -108,10 +117,7 @@ def load_days(spark: SparkSession, questions: DataFrame, pairs: DataFrame, feed:
         _build_base(spark, questions, pairs, root)
     ledger = read_loads(spark, root).collect()
     loaded = {r.batch_date for r in ledger} - {None}
-    delivered = {r[0] for r in feed.select("batch_date").union(archives.select("batch_date")).distinct().collect()}
-    due = sorted(d for d in delivered - loaded if until is None or d <= until)
-    if due and loaded and due[0] < max(loaded):
-        raise ValueError(f"{due[0]} was delivered after {max(loaded)} had been loaded")
+    due = due_dates(feed, archives, loaded, until)
     if due:
         is_due = F.col("batch_date").isin(due)
         sizes = {t: max(((r.batch_date or date.min, r.row_count) for r in ledger if r.table_name == t))[1] for t in MODEL_TABLES}

@@ -176,10 +176,26 @@ def apply_feed(spark: SparkSession, questions: DataFrame, question_feed: DataFra
     checked = lake.stage(feed_source.typed_lines(feed_source.distinct_lines(new_feed)),
                          f"{root}/work/{run}/feed_checked")
     lake.write_table(feed_source.quarantine_rows(checked), f"{root}/quarantine/feed/{run}")
+    snapshot = _merge_states(current, latest_states(feed_source.valid_rows(checked)))
+    return _commit_snapshot(spark, snapshot, checked.select("batch_file").distinct(), version, run, root)
+
+
+def _commit_snapshot(spark: SparkSession, snapshot: DataFrame, files: DataFrame, version: int, run: str,
+                     root: str) -> DataFrame:
     location = f"{root}/snapshot/{run}"
-    snapshot = lake.stage(_merge_states(current, latest_states(feed_source.valid_rows(checked))), location)
+    snapshot = lake.stage(snapshot, location)
     commit_df = spark.createDataFrame([(version, "table", "snapshot", location)], LEDGER_SCHEMA).unionByName(
-        checked.select(F.lit(version), F.lit("feed"), "batch_file", F.lit(None).cast("string"))
-        .toDF("version", "kind", "name", "location").distinct())
+        files.select(F.lit(version), F.lit("feed"), "batch_file", F.lit(None).cast("string"))
+        .toDF("version", "kind", "name", "location"))
     commit_df.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
     return snapshot.select(*QUESTION_COLUMNS)
+
+
+def replace_snapshot(spark: SparkSession, questions: DataFrame, valid: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Commit ``questions`` with the lines ``valid`` as the next snapshot version.
+
+    ``apply_feed`` continues from it and takes ``files`` (``batch_file``) as applied.
+    """
+    done = read_ledger(spark, root).agg(F.max("version")).first()[0] or 0
+    run = f"v{done + 1:06d}-{uuid.uuid4().hex[:8]}"
+    return _commit_snapshot(spark, _merge_states(_base_snapshot(questions), latest_states(valid)), files, done + 1, run, root)

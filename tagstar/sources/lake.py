@@ -134,6 +134,18 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(current_location(spark, root, table))
 
 
+def read_versions(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows of every committed version of a published Parquet table, or None without one."""
+    manifest = read_if_present(spark, f"{root.rstrip('/')}/{MANIFEST}", MANIFEST_SCHEMA)
+    found = [] if manifest is None else manifest.where(F.col("table_name") == table).select("location").collect()
+    return spark.read.parquet(*(r.location for r in found)) if found else None
+
+
+def new_work_dir(root: str) -> str:
+    """A new folder under ``root`` for the steps of one run, invisible to readers."""
+    return f"{root.rstrip('/')}/work/{uuid.uuid4().hex[:12]}"
+
+
 def load_table(df: DataFrame, table: str, location: str, mode: str = "overwrite") -> int:
     """Load ``df`` into catalog table ``table`` stored at ``location``, by column name.
 

@@ -56,6 +56,9 @@ CASES = [
     (analytics.open_questions_by_day, analytics.OPEN_QUESTIONS_BY_DAY_SQL),
     (analytics.owner_retention_by_cohort, analytics.OWNER_RETENTION_BY_COHORT_SQL),
     (feed.feed_latency_by_file, feed.FEED_LATENCY_BY_FILE_SQL),
+    (analytics.tag_moves, analytics.TAG_MOVES_SQL),
+    (feed.build_fact_question_event, feed.FACT_QUESTION_EVENT_SQL),
+    (feed.feed_drift_by_day, feed.FEED_DRIFT_SQL),
     (analytics.tag_spelling_variants, analytics.TAG_SPELLING_VARIANTS_SQL),
 ]
 
