@@ -26,6 +26,8 @@ from tagstar.session import cut_lineage, new_run_dir
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 BUCKET_BYTES = 32 << 20
 SPLIT = 16
+# what a text costs in the hash table beside its own bytes
+TEXT_OVERHEAD = 350
 
 SPILLED = ("row long, id long, digest string, first long, hash long, bytes long, content binary, "
            "copies long, best_points long, best_id long, best_row long")
@@ -98,8 +100,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bucketed(contents: DataFrame, bucket_bytes: int) -> DataFrame:
-    """``contents`` with ``bucket``: split until the distinct texts of a bucket fit ``bucket_bytes``."""
-    sizes = cut_lineage(contents.groupBy("hash").agg(F.max("bytes").alias("bytes")))
+    """``contents`` with ``bucket``: split until the table of a bucket's distinct texts fits ``bucket_bytes``."""
+    sizes = cut_lineage(contents.groupBy("hash").agg((F.max("bytes") + TEXT_OVERHEAD).alias("bytes")))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     first_level = F.pmod("hash", F.lit(max(1, 4 * total // bucket_bytes)))
     contents, sizes = contents.withColumn("bucket", first_level), sizes.withColumn("bucket", first_level)
