@@ -33,12 +33,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tagstar.operators.history import latest_states, merge_latest
 from tagstar.sources import feed as feed_source
 from tagstar.sources.tables import QUESTION_COLUMNS, QUESTION_FEED, read_if_present
+from tagstar.streaming.batches import batch_limit
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -> DataFrame:
-    """Raw feed rows of files landing under ``landing`` (one folder level of parts)."""
-    return (spark.readStream.schema(QUESTION_FEED)
-            .option("maxFilesPerTrigger", files_per_trigger)
+def read_feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw feed rows of files landing under ``landing`` (one folder level of parts).
+
+    A micro-batch takes ``BATCH_BYTES`` of files, however small they are, or
+    ``files_per_trigger`` files.
+    """
+    return (spark.readStream.schema(QUESTION_FEED).options(**batch_limit(files_per_trigger))
             .parquet(f"{landing.rstrip('/')}/*"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+import zipfile
 from collections import Counter
 
 import pytest
@@ -66,6 +67,28 @@ def test_replayed_micro_batch_counts_once(spark, sf001, tmp_path):
     assert total == valid.count()
 
 
+def test_many_small_files_make_one_micro_batch(spark, tmp_path):
+    # made-up extract lines and archives
+    fields = "creation_date string, closed_date string, deletion_date string, score string, owner_user_id string, answer_count string"
+    lines = spark.range(30).selectExpr("concat('day-', id % 2) AS batch_file", "date'2021-01-02' AS batch_date", "id AS line_no",
+                                       "timestamp_ntz'2021-01-03 01:00:00' AS received_ts", "string(id + 1) AS id",
+                                       *(f"string(null) AS {f.split()[0]}" for f in fields.split(", ")))
+    lines.repartition(30, "line_no").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "feed/arrival"))
+    questions = spark.createDataFrame([(3,)], "id long")
+    feed_stream.start_feed_ingest(spark, str(tmp_path / "feed"), questions, str(tmp_path / "lines")).awaitTermination()
+    counts = spark.read.parquet(str(tmp_path / "lines/batch_counts"))
+    assert [tuple(r)[1:] for r in counts.collect()] == [(30, 30, 29, 0)]
+
+    for i in range(25):
+        folder = tmp_path / "archives/2021/01/02"
+        folder.mkdir(parents=True, exist_ok=True)
+        with zipfile.ZipFile(folder / f"tags-{i}.zip", "w") as z:
+            z.writestr("tags.csv", f"ID,Tag\n{i},spark\n")
+    archive_stream.start_archive_ingest(spark, str(tmp_path / "archives"), str(tmp_path / "pairs")).awaitTermination()
+    counts = spark.read.parquet(str(tmp_path / "pairs/tag_counts"))
+    assert [tuple(r) for r in counts.collect()] == [("spark", 25, 25, 0)]
+
+
 def test_archive_stream_matches_batch_ingest(spark, sf001, tmp_path):
     archives = read_source(spark, sf001, "tag_archives")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
