@@ -66,3 +66,11 @@ def test_dense_keys_single_partition_step_sees_only_bucket_sizes(sources):
     for m in re.finditer(r"Exchange SinglePartition", plan):
         below = plan[m.end():m.end() + 600]
         assert "_bucket" in below and "count" in below
+
+
+def test_tag_sets_take_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tags, "PAIRS_PER_TASK", 10)
+    q = spark.range(300).selectExpr("id", "id % 7 AS owner_user_id", "timestamp_ntz'2020-01-02 00:00:00' AS creation_ts")
+    p = spark.range(900).selectExpr("id % 300 AS id", "string(id % 5) AS tag")
+    for df in [tags.tag_monthly_trend(q, p), tags.tag_lifecycle(q, p), tags.owner_tag_affinity(q, p)]:
+        assert re.search(r"hashpartitioning\(id#\d+L, 91\)", plan_of(df))
