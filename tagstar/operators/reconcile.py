@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKETS = 4096
+
 
 def reconcile_extracts(questions: DataFrame, feed: DataFrame, valid: DataFrame, archives: DataFrame,
                        records: DataFrame) -> DataFrame:
@@ -46,14 +48,31 @@ def _comparable(field: T.StructField) -> Column:
     return column.alias(field.name)
 
 
+def _unequal_buckets(sides: DataFrame) -> DataFrame:
+    """Buckets of ``sides`` whose rows differ: two 64-bit hashes of every row, summed by side in halves.
+
+    The sums of equal rows cancel out.  Nulls are hashed as such.
+    """
+    content = [c for c in sides.columns if c not in ("_side", "_bucket")]
+    whole = [*content, *(F.isnull(c) for c in content)]
+    hashes = [F.xxhash64(*whole), F.xxhash64(F.lit("second"), *whole)]
+    halves = [half for h in hashes for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    sums = [F.sum(F.col("_side") * half).alias(f"_s{i}") for i, half in enumerate([F.lit(1), *halves])]
+    return sides.groupBy("_bucket").agg(*sums).where(" or ".join(f"_s{i} <> 0" for i in range(len(sums)))).select("_bucket")
+
+
 def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
     """``missing_rows, extra_rows`` of ``found``, equal rows matched one to one.
 
     Every expected row counts +1 and every found one -1 for its contents, so
-    one grouped sum compares tables of any size, repeated rows included.
+    one grouped sum compares tables of any size, repeated rows included.  Only
+    buckets of rows that differ are compared row for row, so equal tables are
+    not shuffled.
     """
     columns = [_comparable(f) for f in expected.schema.fields]
     sides = expected.select(*columns, F.lit(1).alias("_side")).unionByName(found.select(*columns, F.lit(-1).alias("_side")))
-    surplus = sides.groupBy(*expected.columns).agg(F.sum("_side").alias("_surplus"))
+    sides = sides.withColumn("_bucket", F.pmod(F.xxhash64(*expected.columns), F.lit(BUCKETS)))
+    unequal = F.broadcast(_unequal_buckets(sides))
+    surplus = sides.join(unequal, "_bucket", "left_semi").groupBy(*expected.columns).agg(F.sum("_side").alias("_surplus"))
     total = lambda sign: F.coalesce(F.sum(F.greatest(sign * F.col("_surplus"), F.lit(0))), F.lit(0)).cast("long")
     return surplus.agg(total(F.lit(1)).alias("missing_rows"), total(F.lit(-1)).alias("extra_rows"))

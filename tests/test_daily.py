@@ -155,3 +155,11 @@ def test_csv_read_back(spark, small, tmp_path):
     assert tuple(row_differences(tags.where("tag_id > 1"), found).first()) == (0, 1)
     with pytest.raises(ValueError, match="registered"):
         lake.read_csv_table(spark, path, tags.withColumn("registered", F.lit(1)).schema)
+
+
+def test_only_differing_rows_are_compared_one_by_one(spark):
+    rows = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, "a", "b"), (3, None, None)], "id long, x string, y string")
+    moved = spark.createDataFrame([(1, "a", None), (1, None, "a"), (2, "a", "b"), (3, None, None)], rows.schema)
+    assert tuple(row_differences(rows, rows).first()) == (0, 0)
+    assert tuple(row_differences(rows, moved).first()) == (1, 1)
+    assert "LeftSemi" in row_differences(rows, moved)._jdf.queryExecution().toString()
