@@ -52,3 +52,11 @@ def test_warehouse_overwrite_and_append(spark, tmp_path):
     # columns matched by name, whatever their order
     assert lake.load_table(src.select("v", "k"), "default.t_load", f"{loc}/t", "append") == 4
     assert spark.table("default.t_load").where(F.col("v") == "a").count() == 2
+
+
+def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "CSV_ROWS_PER_FILE", 10)
+    df = spark.range(95).coalesce(1)
+    lake.write_table(df, str(tmp_path / "t"), "csv")
+    assert len(list((tmp_path / "t").glob("*.csv"))) == 10
+    assert lake.read_csv_table(spark, str(tmp_path / "t"), df.schema).distinct().count() == 95
