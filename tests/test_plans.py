@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagstar.jobs import analytics
-from tagstar.operators import facts, reports, tags
+from tagstar.operators import facts, learn, reports, tags
 from tagstar.sources.tables import read_source
 
 
@@ -74,3 +75,8 @@ def test_tag_sets_take_more_tasks_for_more_pairs(spark, monkeypatch):
     p = spark.range(900).selectExpr("id % 300 AS id", "string(id % 5) AS tag")
     for df in [tags.tag_monthly_trend(q, p), tags.tag_lifecycle(q, p), tags.owner_tag_affinity(q, p)]:
         assert re.search(r"hashpartitioning\(id#\d+L, 91\)", plan_of(df))
+
+
+def test_closure_features_do_not_move_pairs_by_tag(sources):
+    q, p = sources
+    assert "hashpartitioning(tag" not in plan_of(learn.closure_features(q, p, F.col("id") % 10 != 0))
