@@ -31,16 +31,13 @@ def clean_text(col: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 def parse_integer(text: Column, type_name: str = "bigint") -> tuple[Column, Column]:
     """Parse cleaned text as an integer of ``type_name`` (``int`` or ``bigint``)."""
-    digits = F.regexp_replace(text, r"\.0$", "")
-    typed = F.when(text.rlike(INTEGER_PATTERN), digits.try_cast(type_name))
+    typed = F.when(text.rlike(INTEGER_PATTERN), F.substring_index(text, ".", 1).try_cast(type_name))
     ok = text.isNull() | typed.isNotNull()
     return typed, ok
 
 
 def parse_timestamp(text: Column) -> tuple[Column, Column]:
     """Parse cleaned text as a zone-less timestamp; impossible values are malformed."""
-    shaped = text.rlike(TIMESTAMP_PATTERN)
-    body = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
-    typed = F.when(shaped, body.try_cast("timestamp_ntz"))
+    typed = F.when(text.rlike(TIMESTAMP_PATTERN), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
     ok = text.isNull() | typed.isNotNull()
     return typed, ok

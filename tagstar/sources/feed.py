@@ -39,23 +39,20 @@ def typed_lines(feed: DataFrame) -> DataFrame:
 
     Row-wise only: no deduplication, so it also serves streaming reads.
     """
+    cleaned = feed.withColumns({f"_c_{raw}": clean_text(F.col(raw)) for raw in FEED_FIELDS})
     typed = {}
     problems = []
     for raw, (name, kind) in FEED_FIELDS.items():
-        text = clean_text(F.col(raw))
-        if kind == "timestamp":
-            value, ok = parse_timestamp(text)
-        else:
-            value, ok = parse_integer(text, kind)
-        typed[name] = value
-        problems.append(F.when(~ok, F.lit(f"{raw}: malformed")))
-    problems.append(F.when(clean_text(F.col("id")).isNull(), F.lit("id: missing")))
-    problems.append(F.when(typed["id"] <= 0, F.lit("id: not positive")))
-    problems.append(F.when(typed["answer_count"] < 0, F.lit("answer_count: negative")))
-    reason = F.concat_ws("; ", *problems)
-    out = feed.withColumns({f"_t_{k}": v for k, v in typed.items()}).withColumn(
-        "reason", F.when(reason != "", reason))
-    return out.withColumn("valid", F.col("reason").isNull())
+        text = F.col(f"_c_{raw}")
+        typed[f"_t_{name}"] = (parse_timestamp(text) if kind == "timestamp" else parse_integer(text, kind))[0]
+        # text that is there gives a value, or else it is malformed
+        problems.append(F.when(text.isNotNull() & F.col(f"_t_{name}").isNull(), F.lit(f"{raw}: malformed")))
+    problems.append(F.when(F.col("_c_id").isNull(), F.lit("id: missing")))
+    problems.append(F.when(F.col("_t_id") <= 0, F.lit("id: not positive")))
+    problems.append(F.when(F.col("_t_answer_count") < 0, F.lit("answer_count: negative")))
+    # a step each, so that no field is read more than once
+    checked = cleaned.withColumns(typed).withColumn("reason", F.nullif(F.concat_ws("; ", *problems), F.lit("")))
+    return checked.withColumn("valid", F.col("reason").isNull()).drop(*(f"_c_{raw}" for raw in FEED_FIELDS))
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
