@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstar.operators.history import latest_states, merge_latest
+from tagstar.session import cut_lineage
 from tagstar.sources import feed as feed_source
 from tagstar.sources.tables import QUESTION_COLUMNS, QUESTION_FEED, read_if_present
 from tagstar.streaming.batches import batch_limit
@@ -77,7 +78,8 @@ class FeedSink:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        checked = feed_source.typed_lines(batch.dropDuplicates(feed_source.LINE_KEY))
+        # kept, so that each line is checked once for all that is written
+        checked = cut_lineage(feed_source.typed_lines(batch.dropDuplicates(feed_source.LINE_KEY)))
         (feed_source.quarantine_rows(checked).withColumn("epoch", F.lit(epoch))
          .write.mode("append").parquet(f"{self.root}/quarantine"))
         valid = feed_source.valid_rows(checked)

@@ -67,6 +67,19 @@ def test_replayed_micro_batch_counts_once(spark, sf001, tmp_path):
     assert total == valid.count()
 
 
+def test_each_line_of_a_micro_batch_is_read_once(spark, sf001, tmp_path):
+    feed = read_source(spark, sf001, "question_feed").where("batch_date <= '2021-01-03'")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    sink = feed_stream.FeedSink(str(tmp_path / "out"), read_source(spark, sf001, "questions"))
+    sink(feed.withColumn("id", F.udf(seen, "string")("id")), 0)
+    assert read.value == feed.count() > 0
+
+
 def test_many_small_files_make_one_micro_batch(spark, tmp_path):
     # made-up extract lines and archives
     fields = "creation_date string, closed_date string, deletion_date string, score string, owner_user_id string, answer_count string"
