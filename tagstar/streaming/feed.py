@@ -47,16 +47,21 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_trigger: int |
             .parquet(f"{landing.rstrip('/')}/*"))
 
 
-def valid_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid line appended so far, each line once."""
+def appended_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid line appended so far; a replayed micro-batch leaves copies."""
     df = read_if_present(spark, f"{root}/valid_lines")
     if df is None:
         return spark.createDataFrame([], "batch_file string, line_no long, batch_date date, received_ts timestamp_ntz, "
                                          "id long, creation_ts timestamp_ntz, closed_ts timestamp_ntz, "
                                          "deletion_ts timestamp_ntz, score int, owner_user_id long, "
                                          "answer_count int, is_new boolean")
+    return df
+
+
+def valid_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid line appended so far, each line once."""
     # copies of a line share its date; with the date in the key, filters on it reach the partitions
-    return df.dropDuplicates([*feed_source.LINE_KEY, "batch_date"])
+    return appended_lines(spark, root).dropDuplicates([*feed_source.LINE_KEY, "batch_date"])
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -122,8 +127,11 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_state(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
-    """The starting snapshot with the latest valid state of every streamed id applied."""
-    return merge_latest(questions, latest_states(valid_lines(spark, root))).select(*QUESTION_COLUMNS)
+    """The starting snapshot with the latest valid state of every streamed id applied.
+
+    Copies of a line don't change which state is the latest, so they are not removed first.
+    """
+    return merge_latest(questions, latest_states(appended_lines(spark, root))).select(*QUESTION_COLUMNS)
 
 
 def write_merged_state(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
