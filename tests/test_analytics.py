@@ -177,6 +177,12 @@ def test_pagerank_matches_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_moves_of_owners_spread_over_days_are_the_same(spark, odd):
+    q, p = read_source(spark, odd, "questions"), read_source(spark, odd, "question_tags")
+    together, spread = (sorted(map(tuple, tags.tag_moves(q, p, many=many).collect())) for many in (q.count(), 1))
+    assert together == spread != []
+
+
 def test_suggestions_match_brute_force(spark, odd):
     q = read_source(spark, odd, "questions")
     p = read_source(spark, odd, "question_tags")
