@@ -177,9 +177,11 @@ def test_pagerank_matches_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
-def test_moves_of_owners_spread_over_days_are_the_same(spark, odd):
-    q, p = read_source(spark, odd, "questions"), read_source(spark, odd, "question_tags")
-    together, spread = (sorted(map(tuple, tags.tag_moves(q, p, many=many).collect())) for many in (q.count(), 1))
+def test_moves_of_owners_spread_over_days_are_the_same(spark):
+    # made-up questions: three owners, two questions a day each, one or two tags a question
+    q = spark.range(60).selectExpr("id", "id % 3 AS owner_user_id", "timestamp_ntz'2021-01-01 00:00:00' + make_dt_interval(0, int(4 * id)) AS creation_ts")
+    p = spark.range(120).selectExpr("id div 2 AS id", "concat('t', id * id % 7) AS tag")
+    together, spread = (sorted(map(tuple, tags.tag_moves(q, p, many=many).collect())) for many in (60, 1))
     assert together == spread != []
 
 
