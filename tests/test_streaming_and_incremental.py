@@ -67,17 +67,21 @@ def test_replayed_micro_batch_counts_once(spark, sf001, tmp_path):
     assert total == valid.count()
 
 
-def test_each_line_of_a_micro_batch_is_read_once(spark, sf001, tmp_path):
-    feed = read_source(spark, sf001, "question_feed").where("batch_date <= '2021-01-03'")
+def test_each_line_of_a_micro_batch_is_read_once(spark, tmp_path):
+    # made-up extract lines, every fifth without an id
+    lines = spark.range(30).selectExpr(
+        "'day' AS batch_file", "date'2021-01-02' AS batch_date", "id AS line_no", "timestamp_ntz'2021-01-03 01:00:00' AS received_ts",
+        "if(id % 5 = 0, 'NA', string(id)) AS id", *(f"string(null) AS {c}" for c in list(feed_source.FEED_FIELDS)[1:]))
     read = spark.sparkContext.accumulator(0)
 
     def seen(text):
         read.add(1)
         return text
 
-    sink = feed_stream.FeedSink(str(tmp_path / "out"), read_source(spark, sf001, "questions"))
-    sink(feed.withColumn("id", F.udf(seen, "string")("id")), 0)
-    assert read.value == feed.count() > 0
+    sink = feed_stream.FeedSink(str(tmp_path / "out"), spark.createDataFrame([(3,)], "id long"))
+    sink(lines.withColumn("id", F.udf(seen, "string")("id")), 0)
+    assert read.value == 30
+    assert (feed_stream.valid_lines(spark, sink.root).count(), feed_stream.quarantine(spark, sink.root).count()) == (24, 6)
 
 
 def test_many_small_files_make_one_micro_batch(spark, tmp_path):
