@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -185,6 +186,15 @@ def test_moves_of_owners_spread_over_days_are_the_same(spark):
     assert together == spread != []
 
 
+def test_candidates_of_suggestions_are_not_moved(spark, capsys):
+    q = spark.createDataFrame([(1, 7), (2, 7), (3, None), (4, 8)], "id long, owner_user_id long")
+    p = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "a"), (4, None)], "id long, tag string")
+    found = learn.suggest_tags(q, p, 2)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "c", 0.5), (2, 1, "a", 0.5), (2, 2, "b", 0.5), (3, 1, "b", 0.5)]
+    found.explain()
+    assert not re.search(r"hashpartitioning\(id#\d+L?, cand#", capsys.readouterr().out)
+
+
 def test_suggestions_match_brute_force(spark, odd):
     q = read_source(spark, odd, "questions")
     p = read_source(spark, odd, "question_tags")
