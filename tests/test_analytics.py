@@ -186,6 +186,13 @@ def test_moves_of_owners_spread_over_days_are_the_same(spark):
     assert together == spread != []
 
 
+def test_edges_are_read_once_for_both_directions(spark, capsys):
+    both = graph.undirected(spark.createDataFrame([("a", "b", 2)], "src string, dst string, weight long"))
+    assert sorted(map(tuple, both.collect())) == [("a", "b", 2), ("b", "a", 2)]
+    both.explain()
+    assert "Union" not in capsys.readouterr().out
+
+
 def test_candidates_of_suggestions_are_not_moved(spark, capsys):
     q = spark.createDataFrame([(1, 7), (2, 7), (3, None), (4, 8)], "id long, owner_user_id long")
     p = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "a"), (4, None)], "id long, tag string")
