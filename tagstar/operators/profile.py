@@ -1,7 +1,7 @@
 """Numeric profiles of tables.
 
 Every integer column of every profiled table is stacked into one long
-``(table_name, column_name, value)`` frame with ``unpivot``, so one grouped
+frame of column numbers and values, so one grouped
 aggregate computes count, mean, sample standard deviation, min and max for
 all columns at once, and ``exact_percentiles`` adds exact quartiles without
 holding any column in one buffer.
@@ -35,15 +35,17 @@ def profile(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], exact: bool =
     ``tables`` maps a table name to ``(df, columns)``.  With ``exact=False``
     the quartiles come from ``percentile_approx`` alone.
     """
-    parts = [stack_columns(name, df, cols) for name, (df, cols) in tables.items()]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
     keys = ["table_name", "column_name"]
+    columns = [(i, name, c) for i, (name, c) in enumerate((name, c) for name, (_, cols) in tables.items() for c in cols)]
+    stacked = None
+    for name, (df, _) in tables.items():
+        # a value carries the number of its column, which is cheaper to group by than two names
+        part = df.select(F.inline(F.array(*(F.struct(F.lit(i).alias("place"), F.col(c).cast("long").alias("value"))
+                                            for i, table, c in columns if table == name))))
+        stacked = part if stacked is None else stacked.unionByName(part)
     # every (table, column) appears even when it holds no value
-    catalog = stacked.sparkSession.createDataFrame(
-        [(name, c) for name, (_, cols) in tables.items() for c in cols], "table_name string, column_name string")
-    moments = stacked.groupBy(*keys).agg(
+    catalog = stacked.sparkSession.createDataFrame(columns, "place int, table_name string, column_name string")
+    moments = stacked.groupBy("place").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -51,13 +53,13 @@ def profile(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], exact: bool =
         F.max("value").cast("double").alias("max"))
     if exact:
         # one group per profiled column: few by construction
-        quart = exact_percentiles(stacked, keys, "value", [0.25, 0.5, 0.75],
+        quart = exact_percentiles(stacked, ["place"], "value", [0.25, 0.5, 0.75],
                                   ["p25", "p50", "p75"], few_groups=True).drop("n")
     else:
-        quart = stacked.groupBy(*keys).agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
-        quart = quart.select(*keys, *[F.col("_q")[i].cast("double").alias(n)
+        quart = stacked.groupBy("place").agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+        quart = quart.select("place", *[F.col("_q")[i].cast("double").alias(n)
                                       for i, n in enumerate(["p25", "p50", "p75"])])
-    out = catalog.join(moments, keys, "left").join(quart, keys, "left")
+    out = catalog.join(moments, "place", "left").join(quart, "place", "left")
     return out.select(*keys, F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                       *[F.col(s).cast("double").alias(s) for s in STATS])
 
