@@ -186,6 +186,15 @@ def test_moves_of_owners_spread_over_days_are_the_same(spark):
     assert together == spread != []
 
 
+@pytest.mark.parametrize("job, keys", [(tags.owner_tag_affinity, ["owner_user_id", "tag"])])
+def test_tag_groups_take_more_tasks_for_more_pairs(spark, capsys, monkeypatch, job, keys):
+    monkeypatch.setattr(tags, "PAIRS_PER_TASK", 2)
+    q = spark.range(20).selectExpr("id", "id % 3 AS owner_user_id", "timestamp_ntz'2021-01-01 00:00:00' AS creation_ts")
+    p = spark.range(60).selectExpr("id % 20 AS id", "concat('t', id % 7) AS tag")
+    job(q, p).explain()
+    assert re.search("hashpartitioning\\(" + ", ".join(rf"{k}#\d+L?" for k in keys) + ", 31\\)", capsys.readouterr().out)
+
+
 def test_edges_are_read_once_for_both_directions(spark, capsys):
     both = graph.undirected(spark.createDataFrame([("a", "b", 2)], "src string, dst string, weight long"))
     assert sorted(map(tuple, both.collect())) == [("a", "b", 2), ("b", "a", 2)]
