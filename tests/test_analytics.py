@@ -186,7 +186,7 @@ def test_moves_of_owners_spread_over_days_are_the_same(spark):
     assert together == spread != []
 
 
-@pytest.mark.parametrize("job, keys", [(tags.owner_tag_affinity, ["owner_user_id", "tag"])])
+@pytest.mark.parametrize("job, keys", [(tags.owner_tag_affinity, ["owner_user_id", "tag"]), (tags.tag_monthly_trend, ["tag", "year", "month"])])
 def test_tag_groups_take_more_tasks_for_more_pairs(spark, capsys, monkeypatch, job, keys):
     monkeypatch.setattr(tags, "PAIRS_PER_TASK", 2)
     q = spark.range(20).selectExpr("id", "id % 3 AS owner_user_id", "timestamp_ntz'2021-01-01 00:00:00' AS creation_ts")
